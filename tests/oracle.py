@@ -6,6 +6,7 @@ compared as multisets after rounding doubles, so row order and partitioning neve
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -31,6 +32,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places: int):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
