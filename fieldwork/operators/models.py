@@ -59,7 +59,12 @@ def fit_linear(
     max_iter: int = MAX_ITER,
     tol: float = TOL,
 ) -> LinearRegressionModel:
-    """Elastic-net least squares with an unpenalised intercept."""
+    """Elastic-net least squares with an unpenalised intercept.
+
+    The ``normal`` solver aggregates the Gram matrix in one pass and solves the small
+    penalised problem on the driver to full precision, where L-BFGS on the rows may stop
+    early on a nearly flat objective.
+    """
     lr = LinearRegression(
         featuresCol=features,
         labelCol=label,
@@ -69,7 +74,7 @@ def fit_linear(
         tol=tol,
         standardization=True,
         fitIntercept=True,
-        solver="l-bfgs",
+        solver="normal",
     )
     return lr.fit(train)
 
