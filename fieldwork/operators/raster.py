@@ -201,11 +201,15 @@ def default_zoom(scenes: DataFrame, tile_size: int = geo.TILE_SIZE) -> int:
     return max(0, math.ceil(math.log2(world / (tile_size * finest)) - 1e-9))
 
 
-def _index_axis(lo: Column, hi: Column, to_source, start: Column, size: Column, limit: Column) -> Column:
+def _index_axis(lo: Column, hi: Column, centre, to_source, start: Column, size: Column, limit: Column) -> Column:
     """Target indices in ``lo..hi`` whose source index falls in ``[start, start + size)`` and
-    below ``limit``, as ``array<struct<t, s>>`` of target and source index. Empty when
-    ``lo > hi``."""
-    pairs = F.transform(F.sequence(lo, F.greatest(lo, hi)), lambda t: F.struct(t.alias("t"), to_source(t).alias("s")))
+    below ``limit``, as ``array<struct<t, c, s>>``: target index, centre coordinate of the
+    target cell on this axis, and source index. Empty when ``lo > hi``."""
+    pairs = F.transform(
+        F.sequence(lo, F.greatest(lo, hi)),
+        lambda t: F.struct(t.alias("t"), centre(t).alias("c")),
+    )
+    pairs = F.transform(pairs, lambda p: F.struct(p["t"].alias("t"), p["c"].alias("c"), to_source(p["c"]).alias("s")))
     return F.filter(pairs, lambda p: (lo <= hi) & (p["s"] >= start) & (p["s"] < start + size) & (p["s"] < limit))
 
 
@@ -236,18 +240,16 @@ def warp(sb: DataFrame, zoom: int = BASE_ZOOM, areas: bool = False) -> DataFrame
         y_lo = F.greatest(y_lo, geo.lat_row(area_lat1, w) - 1)
         y_hi = F.least(y_hi, geo.lat_row(area_lat0, w) + 1)
 
-    def src_col(t: Column) -> Column:
-        x = geo.to_crs_x(geo.cell_lon(t, w), crs)
-        return F.floor((x - F.col("origin_x")) / F.col("cell_width"))
+    def src_col(lon: Column) -> Column:
+        return F.floor((geo.to_crs_x(lon, crs) - F.col("origin_x")) / F.col("cell_width"))
 
-    def src_row(t: Column) -> Column:
-        y = geo.to_crs_y(geo.cell_lat(t, w), crs)
-        return F.floor((F.col("origin_y") - y) / F.col("cell_height"))
+    def src_row(lat: Column) -> Column:
+        return F.floor((F.col("origin_y") - geo.to_crs_y(lat, crs)) / F.col("cell_height"))
 
     c0 = F.lit(BLOCK) * F.col("block_col")
     r0 = F.lit(BLOCK) * F.col("block_row")
-    xs = _index_axis(x_lo, x_hi, src_col, c0, F.col("width"), F.col("cols"))
-    ys = _index_axis(y_lo, y_hi, src_row, r0, F.col("height"), F.col("rows"))
+    xs = _index_axis(x_lo, x_hi, lambda t: geo.cell_lon(t, w), src_col, c0, F.col("width"), F.col("cols"))
+    ys = _index_axis(y_lo, y_hi, lambda t: geo.cell_lat(t, w), src_row, r0, F.col("height"), F.col("rows"))
     axes = df.select("*", xs.alias("_xs"), ys.alias("_ys"))
     # Values are looked up while the block's array is still one value per row; only the small
     # per-row lists are exploded, so the cell array is never copied into output rows.
@@ -255,11 +257,13 @@ def warp(sb: DataFrame, zoom: int = BASE_ZOOM, areas: bool = False) -> DataFrame
         "_ys",
         lambda y: F.struct(
             y["t"].alias("py"),
+            y["c"].alias("lat"),
             F.filter(
                 F.transform(
                     "_xs",
                     lambda x: F.struct(
                         x["t"].alias("px"),
+                        x["c"].alias("lon"),
                         F.element_at("cells", ((y["s"] - r0) * F.col("width") + (x["s"] - c0) + 1).cast("int")).alias("v"),
                     ),
                 ),
@@ -270,11 +274,13 @@ def warp(sb: DataFrame, zoom: int = BASE_ZOOM, areas: bool = False) -> DataFrame
     extra = ["_areas"] if areas else []
     rows = axes.select("scene_id", *extra, F.explode(grid).alias("r"))
     out = rows.select(
-        "scene_id", *extra, F.col("r.py").cast("bigint").alias("py"), F.explode("r.xs").alias("e")
-    ).select("scene_id", *extra, F.col("e.px").cast("bigint").alias("px"), "py", F.col("e.v").alias("v"))
+        "scene_id", *extra, F.col("r.py").cast("bigint").alias("py"), F.col("r.lat").alias("lat"), F.explode("r.xs").alias("e")
+    ).select(
+        "scene_id", *extra, F.col("e.px").cast("bigint").alias("px"), "py", F.col("e.lon").alias("lon"), "lat", F.col("e.v").alias("v")
+    )
     if areas:
-        lon = geo.cell_lon(F.col("px"), w)
-        lat = geo.cell_lat(F.col("py"), w)
+        # Cell centres come from the axis arrays, computed once per row and column.
+        lon, lat = F.col("lon"), F.col("lat")
         out = out.where(
             F.exists(
                 "_areas",
@@ -400,13 +406,20 @@ def pyramid(
     return out.select("scene_id", F.col("zoom").cast("int").alias("zoom"), "px", "py", "value")
 
 
+_NO_ENTRY = 0xFFFFFFFF  # low 32 bits of a filler key: no cell at this position
+
+
 def tile_layout(cells: DataFrame, tile_size: int = geo.TILE_SIZE, keys: Sequence[str] = ("scene_id", "zoom")) -> DataFrame:
     """Cut cells into ``tile_size`` squares: one row per tile with a present cell.
 
-    ``cells`` holds ``keys``, ``px``, ``py`` and ``value``. Each tile's entries are collected
-    (at most ``tile_size²``, a bounded group), and the dense row-major array is built by
-    sorting them together with one null filler per position and keeping the first entry of
-    each position, all with built-in array functions.
+    ``cells`` holds ``keys``, ``px``, ``py`` and ``value``, one row per position. Each tile's
+    entries are collected (at most ``tile_size²``, a bounded group). To lay them out densely
+    without a scatter primitive, every entry becomes one ``long`` key
+    ``position << 32 | entry number``, each position without an entry (a built-in set
+    difference) gets a filler key ``position << 32 | 0xFFFFFFFF``, and the keys are sorted as
+    primitives: key ``k`` of the sorted array then names the entry at position ``k``, or none.
+    The array is emitted through a one-row generator so that filters later inferred on it
+    (for example by an explode) are not pushed below it with the sort inlined.
     """
     n = tile_size * tile_size
     keys = list(keys)
@@ -415,21 +428,23 @@ def tile_layout(cells: DataFrame, tile_size: int = geo.TILE_SIZE, keys: Sequence
         F.floor(F.col("px") / tile_size).cast("bigint").alias("tile_x"),
         F.floor(F.col("py") / tile_size).cast("bigint").alias("tile_y"),
         F.struct(
-            (F.pmod(F.col("py"), F.lit(tile_size)) * tile_size + F.pmod(F.col("px"), F.lit(tile_size))).cast("int").alias("i"),
-            F.lit(0).alias("f"),
+            (F.pmod(F.col("py"), F.lit(tile_size)) * tile_size + F.pmod(F.col("px"), F.lit(tile_size))).cast("long").alias("i"),
             F.col("value").cast("double").alias("v"),
         ).alias("e"),
     )
-    g = t.groupBy(*keys, "tile_x", "tile_y").agg(F.collect_list("e").alias("_entries"))
-    filler = F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.struct(i.alias("i"), F.lit(1).alias("f"), F.lit(None).cast("double").alias("v")),
-    )
-    s = g.withColumn("_sorted", F.array_sort(F.concat("_entries", filler)))
-    first = F.filter(
-        "_sorted", lambda e, j: (j == 0) | (F.element_at(F.col("_sorted"), j)["i"] != e["i"])
-    )
-    return s.select(*keys, "tile_x", "tile_y", F.transform(first, lambda e: e["v"]).alias("cells"))
+    g = t.groupBy(*keys, "tile_x", "tile_y").agg(F.collect_list("e").alias("_e"))
+    none = F.lit(_NO_ENTRY).cast("long")
+    positions = F.transform("_e", lambda e: e["i"])
+    missing = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")), positions)
+    entry_keys = F.transform("_e", lambda e, j: F.shiftleft(e["i"], 32).bitwiseOR(j.cast("long")))
+    filler_keys = F.transform(missing, lambda i: F.shiftleft(i, 32).bitwiseOR(none))
+    ordered = F.sort_array(F.concat(entry_keys, filler_keys))
+
+    def value(k: Column) -> Column:
+        return F.when(k.bitwiseAND(none) != none, F.element_at(F.col("_e"), (k.bitwiseAND(none) + 1).cast("int"))["v"])
+
+    dense = F.array(F.struct(F.transform(ordered, value).alias("cells")))
+    return g.select(*keys, "tile_x", "tile_y", F.inline(dense))
 
 
 def tiles_to_cells(tiles: DataFrame, tile_size: int = geo.TILE_SIZE, keys: Sequence[str] = ("scene_id",)) -> DataFrame:
