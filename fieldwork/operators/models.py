@@ -15,7 +15,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +39,24 @@ def fit_logistic(
     elastic_net: float = 0.0,
     max_iter: int = MAX_ITER,
     tol: float = TOL,
-) -> LogisticRegressionModel:
-    """Binomial logistic regression with an intercept; unpenalised by default (maximum likelihood)."""
+) -> LogisticRegressionModel | GeneralizedLinearRegressionModel:
+    """Binomial logistic regression with an intercept; unpenalised by default (maximum likelihood).
+
+    Without a penalty the fit is iteratively reweighted least squares (Newton's method on the
+    likelihood): each iteration is one pass that aggregates a small Gram matrix, and it
+    converges in a handful of passes. With a penalty it is Spark's L-BFGS / OWL-QN.
+    """
+    if reg_param == 0.0:
+        glr = GeneralizedLinearRegression(
+            featuresCol=features,
+            labelCol=label,
+            family="binomial",
+            link="logit",
+            maxIter=max(max_iter, 100),
+            tol=1e-10,
+            fitIntercept=True,
+        )
+        return glr.fit(train)
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
@@ -89,12 +110,15 @@ def coefficients(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def positive_probability(scored: DataFrame) -> F.Column:
-    """Probability of class 1 from the ``probability`` vector of a classifier's output."""
-    return vector_to_array(F.col("probability"))[1]
+def predict_probability(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus ``probability`` of class 1 for every row of ``df``.
 
-
-def predict_probability(model: LogisticRegressionModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns plus ``probability`` of class 1 for every row of ``df``."""
+    A logistic GLM predicts the mean, which is that probability; a classifier gives a
+    probability vector whose second entry it is.
+    """
     out = model.transform(df)
-    return out.select(*keep, positive_probability(out).alias("probability"))
+    if isinstance(model, GeneralizedLinearRegressionModel):
+        p = F.col("prediction")
+    else:
+        p = vector_to_array(F.col("probability"))[1]
+    return out.select(*keep, p.cast("double").alias("probability"))

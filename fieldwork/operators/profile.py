@@ -123,3 +123,25 @@ def class_balance(df: DataFrame, label: str, split: Column, scopes: Sequence[str
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows, ordered first when ``order_by`` is given (a top-k, not a sort)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def arrival_lag(df: DataFrame, by: str, event_time: str, arrival_time: str, late_after_seconds: int = 86400) -> DataFrame:
+    """How late rows land, per value of ``by``: ``rows``, ``late_rows`` (arriving more than
+    ``late_after_seconds`` after the event), ``late_share``, approximate median and 90th
+    percentile lag and the largest lag, in seconds. One partial aggregation."""
+    lag = F.unix_timestamp(F.col(arrival_time)) - F.unix_timestamp(F.col(event_time))
+    g = df.select(by, lag.alias("_lag")).groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_lag") > late_after_seconds).alias("late_rows"),
+        F.percentile_approx("_lag", [0.5, 0.9], 10000).alias("_q"),
+        F.max("_lag").alias("max_lag_seconds"),
+    )
+    return g.select(
+        by,
+        "rows",
+        "late_rows",
+        (F.col("late_rows") / F.col("rows")).alias("late_share"),
+        F.col("_q")[0].cast("bigint").alias("median_lag_seconds"),
+        F.col("_q")[1].cast("bigint").alias("p90_lag_seconds"),
+        F.col("max_lag_seconds").cast("bigint").alias("max_lag_seconds"),
+    )

@@ -44,6 +44,15 @@ def rating_rows(ratings: DataFrame) -> DataFrame:
     )
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest non-null rating per item: the row with the largest ``rated_at``,
+    then ``loaded_at``, so a re-rate replaces the older rating. A partial aggregate."""
+    r = ratings.where(F.col("rating").isNotNull())
+    return r.groupBy("user_id", "item_id").agg(
+        F.max_by("rating", F.struct("rated_at", "loaded_at", "rating")).alias("rating")
+    )
+
+
 def rating_stats(ratings: DataFrame) -> DataFrame:
     """Exact per ``(user, item)`` reduction: row count ``n``, sum ``s`` and sum of squares ``q``."""
     r = rating_rows(ratings)

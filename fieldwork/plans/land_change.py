@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,11 @@ def describe_ratings(spark: SparkSession, root: str) -> DataFrame:
     return pf.describe(read_table(spark, root, "user_ratings"))
 
 
+def ratings_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per rating source: how many rows land more than a day after the rating, and lag quantiles."""
+    return pf.arrival_lag(read_table(spark, root, "user_ratings"), "source", "rated_at", "loaded_at")
+
+
 # Splits and features ---------------------------------------------------------------------
 
 
@@ -180,7 +186,7 @@ class FittedChangeModel:
     """The fitted feature stages, the logistic model and the encoded model rows."""
 
     features: PipelineModel
-    model: LogisticRegressionModel
+    model: LogisticRegressionModel | GeneralizedLinearRegressionModel
     encoded: DataFrame
 
     def names(self) -> list[str]:

@@ -122,3 +122,13 @@ def similar_items_job(
     top = sim.similar_items_from_table(stored, item)
     named = sim.with_titles(top, catalog_titles(spark, root), "neighbour_id")
     return named.select("rank", "neighbour_id", "title", "score", "strength")
+
+
+def similar_items_latest_ratings(spark: SparkSession, root: str, item_id: int | None = None) -> DataFrame:
+    """The item's 10 best neighbours when only each user's latest rating of an item counts.
+
+    Re-rates (same user and item, later ``rated_at``) replace the older rating, and exact
+    re-sent copies collapse to one, instead of each counting as another co-rating.
+    """
+    latest = sim.latest_ratings(read_table(spark, root, "user_ratings"))
+    return sim.similar_items(latest, _item(latest, item_id))

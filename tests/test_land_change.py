@@ -196,3 +196,17 @@ def test_land_change_job_writes_its_outputs(spark, small, scratch):
     probs = spark.read.parquet(f"{scratch}/probabilities")
     again = ev.auc(probs, F.col("probability"), F.col("label"), ["split"]).collect()
     assert {r.split: r.auc for r in again} == {k: v.auc for k, v in auc.items()}
+
+
+def test_arrival_lag_counts(spark):
+    import datetime as dt
+
+    base = dt.datetime(2021, 1, 1)
+    # Made-up rating events: (source, rated_at, loaded_at).
+    rows = [("app", base, base + dt.timedelta(seconds=s)) for s in (10, 20, 30, 90000)]
+    rows += [("import", base, base + dt.timedelta(days=3))]
+    df = spark.createDataFrame(rows, "source string, rated_at timestamp, loaded_at timestamp")
+    got = {r.source: r for r in pf.arrival_lag(df, "source", "rated_at", "loaded_at").collect()}
+    assert (got["app"].rows, got["app"].late_rows, got["app"].max_lag_seconds) == (4, 1, 90000)
+    assert got["app"].late_share == 0.25 and got["app"].median_lag_seconds in (20, 30)
+    assert (got["import"].rows, got["import"].late_rows, got["import"].median_lag_seconds) == (1, 1, 3 * 86400)

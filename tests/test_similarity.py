@@ -125,3 +125,17 @@ def test_salted_join_has_no_cartesian_product(spark):
     df = spark.createDataFrame(CASE, SCHEMA)
     plan = sim.item_similarities(df)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_latest_rating_replaces_older_ones(spark):
+    import datetime as dt
+
+    t = dt.datetime(2020, 1, 1)
+    # Made-up events: user 1 re-rates item 2, and one exact copy is re-sent.
+    rows = [
+        (1, 2, 1.0, t, t), (1, 2, 5.0, t + dt.timedelta(days=1), t + dt.timedelta(days=1)),
+        (1, 3, 4.0, t, t), (1, 3, 4.0, t, t), (2, 2, None, t, t),
+    ]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp, loaded_at timestamp")
+    got = sorted(tuple(r) for r in sim.latest_ratings(df).collect())
+    assert got == [(1, 2, 5.0), (1, 3, 4.0)]
