@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
@@ -56,7 +57,15 @@ def fit_logistic(
             tol=1e-10,
             fitIntercept=True,
         )
-        return glr.fit(train)
+        # Each Newton step is a pass over the rows; keep them for the fit only, as Spark's own
+        # iterative estimators do with input that is not cached.
+        cached = not train.is_cached
+        rows = train.select(features, label).persist(StorageLevel.MEMORY_AND_DISK) if cached else train
+        try:
+            return glr.fit(rows)
+        finally:
+            if cached:
+                rows.unpersist()
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
