@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import jaccardjoin, langid, mixing, neighbours, personal, repeats, tokenfiles
+from fieldwork.llm import decontamination, jaccardjoin, langid, mixing, neighbours, personal, repeats, sampling, tokenfiles
 from fieldwork.llm.storage import fresh_path
 
 
@@ -56,8 +56,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     held_out = langid.held_out(F.col("doc_id"))
     model = langid.train(docs.where(~held_out))
-    found = langid.with_language(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+    found = docs.select("doc_id", held_out.alias("held_out"), langid.language_of(model, F.col("text")).alias("language"))
+    return found.select("doc_id", "held_out", "language.lang_pred", "language.score", "language.rejected")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +69,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur twice or more."""
     kept = repeats.without_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept"), 256).alias("kept_sha256"))
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to good ones, and a sample by it as large as their share among the labelled.
+
+    Good documents are those labelled as of quality and not toxic.
+    """
+    labels = _table(spark, tables_dir, "labels")
+    good = labels.where("quality = 1 AND toxic = 0")
+    share = good.count() / max(labels.count(), 1)
+    return sampling.importance_sample(_table(spark, tables_dir, "documents"), good, share)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with the items."""
+    return decontamination.benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

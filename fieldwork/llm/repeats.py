@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import stored
 from fieldwork.llm.textcodes import gram_codes, text_slices, words_of
 
 WINDOW = 35
@@ -74,6 +73,7 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            batch = batch.filter(batch.column("runs").is_valid())
             words = words_of(batch.column("text"))
             runs = batch.column("runs")
             rows = np.repeat(np.arange(len(batch)), np.diff(np.asarray(runs.offsets)))
@@ -116,18 +116,18 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
                 names=["doc_id", "start", "n", "alone"],
             )
 
-    runs = docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, start int, n int, minimiser long").repartition("minimiser")
+    runs = docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, start int, n int, minimiser long")
     often = runs.groupBy("minimiser").agg(F.count("*").alias("_n")).where("_n > 1")
     often = often.select("minimiser", F.ceil(F.col("_n") / BUCKET_ROWS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")).cast("int").alias("part")
     runs = runs.join(often, "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "minimiser", part, "parts")).alias("runs"))
-    sent = docs.select("doc_id", "text").join(runs.hint("shuffle_hash"), "doc_id")
+    sent = docs.select("doc_id", "text").join(runs.hint("shuffle_hash"), "doc_id", "left")  # as in without_repeats, so that texts move once
     sent = sent.mapInArrow(cut, "minimiser long, part int, parts int, doc_id long, start int, packed string")
     sent = sent.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
-    found = stored(sent.mapInArrow(count, "doc_id long, start int, n int, alone long"), "repeats")
-    alone = found.where("alone IS NOT NULL")
-    again = alone.groupBy("alone").agg(F.count("*").alias("_n")).where("_n > 1").select("alone")
-    return found.where("alone IS NULL").union(alone.join(again, "alone", "left_semi").select(*found.columns)).drop("alone")
+    found = sent.mapInArrow(count, "doc_id long, start int, n int, alone long")
+    again = found.where("alone IS NOT NULL").groupBy("alone").agg(F.collect_list(F.struct("doc_id", "start", "n")).alias("same"))
+    again = again.where(F.size("same") > 1).select(F.inline("same"))  # one for each part of a bucket at most
+    return found.where("alone IS NULL").drop("alone").union(again)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Words that a task's tokeniser remembers; it starts anew when they are reached.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 #: Texts with these are encoded whole: special tokens are found before white space is split off,
 #: and Python splits at four control characters that the tokeniser keeps.
@@ -73,17 +74,16 @@ class WordEncoder:
         odd = [w for w, c in zip(rest, cut, strict=True) if not c]
         self.known.update((w, i.tobytes()) for w, i in zip(odd, self._ids(odd), strict=True))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers."""
-        if WHOLE.search(text):
-            return self._ids([text])[0].tobytes()
-        words = (text.lower() if text.isascii() else text).split()
-        if new := list({w for w in words if w not in self.known}):
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        split = [None if WHOLE.search(t) else (t.lower() if t.isascii() else t).split() for t in texts]
+        words = set(chain.from_iterable(filter(None, split)))
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = words
+        self._learn(list(new))
+        return [self._ids([t])[0].tobytes() if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, split, strict=True)]
 
 
 @cache
@@ -106,7 +106,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         for whole in batches:
             for a in range(0, len(whole), 500):
                 batch = whole.slice(a, 500)
-                ids = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
+                ids = [i + end for i in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
                 counts = np.array([len(i) // 4 for i in ids], dtype=np.int64)
                 offsets = np.append(0, np.cumsum(counts))
                 yield pa.RecordBatch.from_arrays(
