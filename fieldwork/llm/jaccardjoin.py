@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.llm.components import components
-from fieldwork.llm.storage import stored
+from fieldwork.llm.storage import in_small_batches, stored
 from fieldwork.llm.textcodes import gram_codes, mix, text_slices, words_of
 
 #: A shingle of more than this share of documents goes to the end of the order.
@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     shorter than a shingle are one shingle; a null or blank text has none and links with nothing.
     Ids are expected to be unique: rows that share one are compared as if each had the text of any.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs.select("doc_id", "text"))
     described = stored(_prefixes(docs, n, percent), "prefixes")
     filled = described.where("size > 0")
     equal = stored(filled.groupBy("size", "code").agg(F.min("doc_id").alias("doc")), "equal")

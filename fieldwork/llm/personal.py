@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.llm.storage import in_small_batches
+
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 
@@ -113,7 +115,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", into: str = "persona
     def find(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "start", "end", "value"), s, strict=True)) for s in personal_spans(t or "")] for t in texts])
 
-    return docs.withColumn(into, find(F.col(text)))
+    return in_small_batches(docs).withColumn(into, find(F.col(text)))
 
 
 def spans_text(spans: Column) -> Column:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.llm.storage import in_small_batches
 from fieldwork.llm.textcodes import gram_codes, text_slices, words_of
 
 WINDOW = 35
@@ -161,7 +162,7 @@ def without_repeats(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     in this document or another; all are judged on the input. ``kept`` joins what stays by single
     spaces. A null or blank text has no words, and one shorter than a window keeps all.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs.select("doc_id", "text"))
     runs = repeated_windows(docs, k).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import with_position
+from fieldwork.llm.storage import in_small_batches, with_position
 from fieldwork.llm.textcodes import gram_codes, text_slices, words_of
 
 FEATURES = 1 << 16
@@ -70,7 +70,7 @@ def importance_sample(docs: DataFrame, target: DataFrame, share: float, seed: in
     length alone. A null or blank text has importance 0. Equal seeds give equal samples; ties go to
     the smaller id.
     """
-    ratios = log_ratios(docs, target).astype(np.float32)
+    ratios = log_ratios(in_small_batches(docs), target).astype(np.float32)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from fieldwork.session import shared_dir
 
 
+BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df`` itself, after its session is told to hand rows to Python a few MB at a time.
+
+    Texts differ in length by orders of magnitude, so a limit on rows does not bound memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the session's shared folder; no two calls share one."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

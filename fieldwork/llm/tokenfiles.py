@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwork.llm.storage import in_small_batches
+
 #: Words that a task's tokeniser remembers; it starts anew when they are reached.
 REMEMBERED_WORDS = 1_000_000
 
@@ -122,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 start += int(offsets[-1])
 
     (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        in_small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(encode, "doc_id long, block int, start long, n_tokens long, tokens array<int>")
