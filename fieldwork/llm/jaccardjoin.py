@@ -64,28 +64,54 @@ def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     return np.sort(found.where(F.col("n") > COMMON * total).select("shingle").toPandas()["shingle"].to_numpy().view(np.uint64))
 
 
-def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, size, code, prefix`` of each document: its set's size, hash and first elements."""
-    common = _common_shingles(docs, n)
+def _prefix(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The first elements of a set: enough that any similar set has one of them among its own."""
+    if len(common) and len(shingles):
+        late = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+        shingles = np.concatenate([shingles[~late], shingles[late]])
+    return shingles[: len(shingles) - (percent * len(shingles) + 99) // 100 + 1]
+
+
+def _head(size: int, prefix: np.ndarray) -> np.uint64:
+    """A code for the group of sets with this size and prefix."""
+    return mix(np.array([prefix.sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(mix(prefix))]) + np.uint64(size))[0]
+
+
+def _described(docs: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
+    """``doc_id, size, code, head`` of each document: its set's size and hash, and the code of its group."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sizes, codes, prefixes = [], [], []
+            sizes, codes, heads = [], [], []
             for s in shingle_sets(batch.column(1), n):
                 sizes.append(len(s))
-                codes.append((s.sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(mix(s)) if len(s) else np.uint64(0)).view(np.int64))
-                if len(common) and len(s):
-                    late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
-                    s = np.concatenate([s[~late], s[late]])
-                prefixes.append(s[: len(s) - (percent * len(s) + 99) // 100 + 1])
-            offsets = np.append(0, np.cumsum([len(p) for p in prefixes])).astype(np.int32)
-            elements = np.concatenate(prefixes).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(codes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(elements))],
-                names=["doc_id", "size", "code", "prefix"],
-            )
+                codes.append(s.sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(mix(s)) if len(s) else np.uint64(0))
+                heads.append(_head(len(s), _prefix(s, common, percent)) if len(s) else np.uint64(0))
+            codes, heads = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in (codes, heads))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), codes, heads], names=["doc_id", "size", "code", "head"])
+
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, size int, code long, head long")
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, size int, code long, prefix array<long>")
+
+def _elements(docs: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
+    """``element, head``: the prefix of each group, once for each task that has a member."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in text_slices(batches):
+            prefixes, heads = [np.empty(0, np.uint64)], []
+            for s in shingle_sets(batch.column(0), n):
+                if len(s):
+                    prefix = _prefix(s, common, percent)
+                    head = int(_head(len(s), prefix))
+                    if head not in seen:
+                        seen.add(head)
+                        prefixes.append(prefix)
+                        heads.append(head)
+            heads = np.repeat(np.array(heads, np.uint64), [len(p) for p in prefixes[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (np.concatenate(prefixes), heads)], names=["element", "head"])
+
+    return docs.select("text").mapInArrow(expand, "element long, head long")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -108,10 +134,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
 
 
 def _enough_shared(size_a: Column, size_b: Column, percent: int) -> Column:
-    """Least number of common prefix elements of two similar sets of these sizes."""
+    """Least number of common prefix elements of two similar sets of these sizes; null if none can be."""
     common = F.ceil((size_a + size_b) * percent / F.lit(100.0 + percent) - 1e-9)
     beyond = [F.ceil(s * percent / F.lit(100.0) - 1e-9) - 1 for s in (size_a, size_b)]
-    return F.greatest(common - F.greatest(*beyond), F.lit(1))
+    return F.when(common <= F.least(size_a, size_b), F.greatest(common - F.greatest(*beyond), F.lit(1)))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -123,19 +149,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     Ids are expected to be unique: rows that share one are compared as if each had the text of any.
     """
     docs = in_small_batches(docs.select("doc_id", "text"))
-    described = stored(_prefixes(docs, n, percent), "prefixes")
+    common = _common_shingles(docs, n)
+    described = stored(_described(docs, common, n, percent), "described")
     filled = described.where("size > 0")
-    equal = stored(filled.groupBy("size", "code").agg(F.min("doc_id").alias("doc")), "equal")
-    kept = filled.join(equal.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = stored(kept.select("doc_id", "size", F.xxhash64("prefix").alias("head"), "prefix"), "members")
-    groups = members.groupBy("size", "head").agg(F.min("doc_id").alias("group"))
-    grouped = members.select("doc_id", "size", "head").join(groups, ["size", "head"]).select(F.col("doc_id").alias("doc"), "group", "size")
-    grouped = stored(grouped, "grouped")
-
-    heads = members.join(groups.select(F.col("group").alias("doc_id")), "doc_id", "left_semi")
-    elements = heads.select(F.explode("prefix").alias("element"), F.col("doc_id").alias("group"), "size").repartition("element")
-    shared = elements.groupBy("element").agg(F.count("*").alias("_n")).where("_n > 1").select("element")
-    elements = stored(elements.join(shared, "element"), "elements")
+    equal = stored(filled.groupBy("size", "code").agg(F.min("doc_id").alias("doc"), F.min("head").alias("head")), "equal")
+    groups = equal.groupBy("head").agg(F.min("doc").alias("group"))
+    grouped = stored(equal.select("doc", "size", "head").join(groups, "head"), "grouped")
+
+    met = _elements(docs, common, n, percent).repartition("element")
+    shared = met.groupBy("element").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low <> high").select("element")
+    met = stored(met.join(shared, "element"), "met").distinct()
+    elements = stored(met.join(grouped.where("doc = group").select("head", "group", "size"), "head").drop("head"), "elements")
+    wanted = elements.select("group").union(grouped.where("doc <> group").select("group")).distinct()
+    wanted = grouped.join(wanted, "group").select(F.col("doc").alias("doc_id"))
+    docs = stored(docs.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi"), "compared")
 
     own = grouped.where("doc <> group").select(F.col("group").alias("a"), F.col("doc").alias("b"))
     links = None

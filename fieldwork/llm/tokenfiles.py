@@ -7,7 +7,6 @@ that cannot hold them, and one of all documents takes stripes in parallel.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -26,7 +25,7 @@ REMEMBERED_WORDS = 1_000_000
 
 #: Texts with these are encoded whole: special tokens are found before white space is split off,
 #: and Python splits at four control characters that the tokeniser keeps.
-WHOLE = re.compile(r"<\||[\x1c-\x1f]")
+WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -40,27 +39,36 @@ ORC_OPTIONS = {
 class WordEncoder:
     """Ids of whole texts, encoding each distinct word once.
 
-    For tokenisers that drop white space and never join pieces across it, the ids of a text are
-    those of its words in a row.
+    For tokenisers that ignore case, drop white space and never join pieces across it, the ids of a
+    text are those of its words in a row. Words of the letters a to z need no normalising and go
+    straight to the merges.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.plain = Tokenizer.from_file(tokenizer_file)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str], tokenizer=None) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.int32) for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Words of letters only end in one closing piece, so many of them can be encoded as one text."""
-        plain = [w for w in words if w.isalpha()]
-        if plain:
-            ids = self._ids([" ".join(plain)])[0]
+        for plain, tokenizer in (
+            ([w for w in words if w.isalpha() and w.isascii()], self.plain),
+            ([w for w in words if w.isalpha() and not w.isascii()], self.tokenizer),
+        ):
+            if not plain:
+                continue
+            text = " ".join(plain)
+            ids = self._ids([text.lower() if tokenizer is self.plain else text], tokenizer)[0]
             ends = np.flatnonzero(self.closes[np.minimum(ids, len(self.closes) - 1)]) + 1
             if len(ends) == len(plain) and ends[-1] == len(ids):
                 raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
@@ -78,7 +86,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        split = [None if WHOLE.search(t) else (t.lower() if t.isascii() else t).split() for t in texts]
+        split = [None if any(x in t for x in WHOLE) else (t.lower() if t.isascii() else t).split() for t in texts]
         words = set(chain.from_iterable(filter(None, split)))
         new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
