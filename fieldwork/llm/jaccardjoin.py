@@ -26,8 +26,6 @@ from fieldwork.llm.textcodes import gram_codes, mix, text_slices, words_of
 
 #: A shingle of more than this share of documents goes to the end of the order.
 COMMON = 0.002
-#: Times that elements link their documents to one of them before all pairs left over are taken.
-STARS = 2
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -165,19 +163,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     docs = stored(docs.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi"), "compared")
 
     own = grouped.where("doc <> group").select(F.col("group").alias("a"), F.col("doc").alias("b"))
-    links = None
-    for turn in range(STARS):
-        label = None if links is None else components(links)
-        placed = _labelled(elements, "group", label)
-        first = F.min_by(F.struct("group", "size", "label"), F.xxhash64("group", F.lit(turn)) if turn else F.col("group"))
-        centre = placed.groupBy("element").agg(first.alias("c")).where(F.col("c").isNotNull())
-        met = placed.join(centre, "element").where("label <> c.label")
-        met = met.groupBy(F.col("c.group").alias("a"), F.col("group").alias("b"), F.col("c.size").alias("size_a"), F.col("size").alias("size_b"))
-        pairs = met.agg(F.count("*").alias("n")).where(F.col("n") >= _enough_shared(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
-        found = _similar(pairs if turn else pairs.union(own), docs, n, percent)
-        links = found if links is None else links.union(found)
-
-    placed = stored(_labelled(elements, "group", components(links)), "placed")
+    centre = elements.groupBy("element").agg(F.min(F.struct("group", "size")).alias("c"))
+    met = elements.join(centre, "element").where("group <> c.group")
+    met = met.groupBy(F.col("c.group").alias("a"), F.col("group").alias("b"), F.col("c.size").alias("size_a"), F.col("size").alias("size_b"))
+    pairs = met.agg(F.count("*").alias("n")).where(F.col("n") >= _enough_shared(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+    links = _similar(pairs.union(own), docs, n, percent)
+    labels = stored(components(links), "labels")
+
+    placed = stored(_labelled(elements, "group", labels), "placed")
     spread = placed.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")).where("low <> high")
     mixed = placed.join(spread.select("element", "main"), "element")
     rest = mixed.where("label <> main").select("element", *[F.col(c).alias(f"{c}_a") for c in ("group", "size", "label")])
@@ -185,7 +178,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     ordered = [F.least("group_a", "group").alias("a"), F.greatest("group_a", "group").alias("b")]
     met = met.groupBy(*ordered).agg(F.count("*").alias("n"), F.min(F.struct("size_a", "size")).alias("s"))
     pairs = met.where(F.col("n") >= _enough_shared(F.col("s.size_a"), F.col("s.size"), percent)).select("a", "b")
-    found = _similar(_members_apart(pairs, grouped, components(links)), docs, n, percent)
+    found = _similar(_members_apart(pairs, grouped, labels), docs, n, percent)
     label = components(links.union(found))
 
     whole = _labelled(equal, "doc", label).select("size", "code", F.col("label").alias("component_id"))
@@ -193,10 +186,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     return named.select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _labelled(rows: DataFrame, node: str, labels: DataFrame | None) -> DataFrame:
+def _labelled(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     """Add ``label``, the component of ``node``, which is the node itself where it has no links."""
-    if labels is None:
-        return rows.withColumn("label", F.col(node))
     labels = labels.select(F.col("node").alias(node), "component")
     return rows.join(labels, node, "left").withColumn("label", F.coalesce("component", node)).drop("component")
 
