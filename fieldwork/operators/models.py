@@ -13,15 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
-    LinearRegression,
-    LinearRegressionModel,
-)
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,32 +34,13 @@ def fit_logistic(
     elastic_net: float = 0.0,
     max_iter: int = MAX_ITER,
     tol: float = TOL,
-) -> LogisticRegressionModel | GeneralizedLinearRegressionModel:
+) -> LogisticRegressionModel:
     """Binomial logistic regression with an intercept; unpenalised by default (maximum likelihood).
 
-    Without a penalty the fit is iteratively reweighted least squares (Newton's method on the
-    likelihood): each iteration is one pass that aggregates a small Gram matrix, and it
-    converges in a handful of passes. With a penalty it is Spark's L-BFGS / OWL-QN.
+    Iterations stop once the likelihood stands still, which also ends the fit where a category has
+    one label only and its coefficient has no finite optimum. Each is a pass over the rows, which
+    Spark's estimator keeps in memory for the fit.
     """
-    if reg_param == 0.0:
-        glr = GeneralizedLinearRegression(
-            featuresCol=features,
-            labelCol=label,
-            family="binomial",
-            link="logit",
-            maxIter=max(max_iter, 100),
-            tol=1e-10,
-            fitIntercept=True,
-        )
-        # Each Newton step is a pass over the rows; keep them for the fit only, as Spark's own
-        # iterative estimators do with input that is not cached.
-        cached = not train.is_cached
-        rows = train.select(features, label).persist(StorageLevel.MEMORY_AND_DISK) if cached else train
-        try:
-            return glr.fit(rows)
-        finally:
-            if cached:
-                rows.unpersist()
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
@@ -120,14 +95,6 @@ def coefficients(spark: SparkSession, model, names: Sequence[str]) -> DataFrame:
 
 
 def predict_probability(model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns plus ``probability`` of class 1 for every row of ``df``.
-
-    A logistic GLM predicts the mean, which is that probability; a classifier gives a
-    probability vector whose second entry it is.
-    """
-    out = model.transform(df)
-    if isinstance(model, GeneralizedLinearRegressionModel):
-        p = F.col("prediction")
-    else:
-        p = vector_to_array(F.col("probability"))[1]
-    return out.select(*keep, p.cast("double").alias("probability"))
+    """``keep`` columns plus ``probability`` of class 1 for every row of ``df``."""
+    p = vector_to_array(F.col("probability"))[1]
+    return model.transform(df).select(*keep, p.alias("probability"))

@@ -30,7 +30,7 @@ def rating_lines_ingest_job(spark: SparkSession, root: str, out_dir: str | None
 
     The parse runs once: the parsed lines are persisted for the two writes and released after.
     """
-    out = out_dir or job_dir(spark, "rating_lines_ingest")
+    out = out_dir or job_dir(spark, "rating_lines_ingest", root)
     parsed = ingest.parse_rating_lines(read_table(spark, root, "rating_lines")).persist()
     try:
         ingest.valid_ratings(parsed).write.mode("overwrite").parquet(f"{out}/ratings")
@@ -53,7 +53,7 @@ def catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_ingest_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One current title per item into ``out_dir/titles``; invalid lines into ``out_dir/quarantine``."""
-    out = out_dir or job_dir(spark, "catalog_ingest")
+    out = out_dir or job_dir(spark, "catalog_ingest", root)
     parsed = ingest.parse_catalog_lines(read_table(spark, root, "catalog_lines")).persist()
     try:
         ingest.current_titles(parsed).write.mode("overwrite").parquet(f"{out}/titles")

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,7 +185,7 @@ class FittedChangeModel:
     """The fitted feature stages, the logistic model and the encoded model rows."""
 
     features: PipelineModel
-    model: LogisticRegressionModel | GeneralizedLinearRegressionModel
+    model: LogisticRegressionModel
     encoded: DataFrame
 
     def names(self) -> list[str]:
@@ -292,7 +291,7 @@ def land_change_model_job(spark: SparkSession, root: str, out_dir: str | None =
     ``profile/class_mean_slope``, ``coefficients`` (named), ``roc_test`` (test ROC points) and
     ``probabilities`` (every model row). Returns the AUC table.
     """
-    out = out_dir or job_dir(spark, "land_change_model")
+    out = out_dir or job_dir(spark, "land_change_model", root)
     obs = _obs(spark, root)
     pf.table_summary(obs).write.mode("overwrite").parquet(f"{out}/profile/summary")
     pf.describe(obs).write.mode("overwrite").parquet(f"{out}/profile/columns")

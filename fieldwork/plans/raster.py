@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldwork.operators import raster as rs
 from fieldwork.session import job_dir
 from fieldwork.sources.tables import read_table
-from fieldwork.sources.tiles import write_tiles
+from fieldwork.sources.tiles import read_tiles, write_tiles
 
 ZOOM = rs.BASE_ZOOM
 
@@ -94,19 +94,26 @@ def raster_pyramid_job(spark: SparkSession, root: str, out_dir: str | None = Non
     rerun replaces the partitions it writes and leaves other layers alone. Returns the stored
     tiles.
     """
-    out = out_dir or job_dir(spark, "raster_pyramid")
+    out = out_dir or job_dir(spark, "raster_pyramid", root)
     levels = pyramid_nearest(spark, root)
     tiles = rs.tile_layout(levels)
     names = read_table(spark, root, "raster_scenes").select("scene_id", "layer_name")
     named = tiles.join(names, "scene_id")
     path = f"{out}/tiles"
     write_tiles(named, path)
-    stored = spark.read.parquet(path)
-    return stored.select(
-        F.col("scene_id").cast("bigint"),
-        "layer_name",
-        F.col("zoom").cast("int"),
-        "tile_x",
-        "tile_y",
-        "cells",
-    )
+    stored = read_tiles(spark, path).join(names.select("layer_name").distinct(), "layer_name", "left_semi")
+    return stored.select("scene_id", "layer_name", "zoom", "tile_x", "tile_y", "cells")
+
+
+def tiles_for_layer_zoom(spark: SparkSession, root: str, layer: str | None = None, zoom: int = 12) -> DataFrame:
+    """One layer and zoom level of the stored pyramid, as a tile server reads it.
+
+    Only the folder of that layer and zoom is read. Without ``layer`` it is the first by name that
+    has a tile at the zoom level.
+    """
+    out = job_dir(spark, "layer_tiles", root)
+    raster_pyramid_job(spark, root, out)
+    if layer is None:
+        layer = read_tiles(spark, f"{out}/tiles", zoom=zoom).agg(F.min("layer_name")).first()[0]
+    stored = read_tiles(spark, f"{out}/tiles", layer or "", zoom)
+    return stored.select("scene_id", "layer_name", "zoom", "tile_x", "tile_y", "cells")

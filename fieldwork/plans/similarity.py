@@ -98,7 +98,7 @@ def similarity_table_job(spark: SparkSession, root: str, out_dir: str | None = N
     pair, so its files, read in name order, hold the rows in pair order. Returns the stored
     table.
     """
-    out = out_dir or job_dir(spark, "similarity_table")
+    out = out_dir or job_dir(spark, "similarity_table", root)
     sims = sim.item_similarities(_ratings(spark, root))
     sims.orderBy("item_a", "item_b").write.mode("overwrite").parquet(f"{out}/pair_scores")
     return spark.read.parquet(f"{out}/pair_scores")
@@ -114,7 +114,7 @@ def similar_items_job(
     the top 10 off the stored table. ``title`` is the neighbour's current title, null when the
     catalogue lacks it.
     """
-    out = out_dir or job_dir(spark, "similar_items")
+    out = out_dir or job_dir(spark, "similar_items", root)
     r = _ratings(spark, root)
     item = _item(r, item_id)
     sim.item_similarities(r).write.mode("overwrite").parquet(f"{out}/pair_scores")

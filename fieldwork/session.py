@@ -7,6 +7,7 @@ folder is configured does this module pick a private temporary folder of its own
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import threading
@@ -44,9 +45,13 @@ def shared_dir(spark: SparkSession) -> str:
         return _LOCAL_ROOTS[app]
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of a named job under the shared folder, so that a rerun replaces it."""
-    return f"{shared_dir(spark)}/fieldwork-jobs/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable output folder of a named job under the shared folder, so that a rerun replaces it.
+
+    With ``source``, the folder of its input, each input has an output folder of its own.
+    """
+    own = f"/{hashlib.sha1(source.encode()).hexdigest()[:12]}" if source else ""
+    return f"{shared_dir(spark)}/fieldwork-jobs/{job}{own}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

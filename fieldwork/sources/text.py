@@ -30,12 +30,16 @@ def read_csv(
     return reader.option("inferSchema", True).csv(path)
 
 
+#: Spark trims values on writing unless told otherwise.
+KEPT_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
     """Write ``df`` as headed CSV part files under ``path`` (replaced when it exists).
 
     Doubles are written in Spark's shortest round-trip form, so they read back exactly.
     """
-    df.write.mode("overwrite").option("header", True).option("nullValue", null_value).csv(path)
+    df.write.mode("overwrite").option("header", True).option("nullValue", null_value).options(**KEPT_SPACE).csv(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:

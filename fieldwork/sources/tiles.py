@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+TILES = "scene_id long, tile_x long, tile_y long, cells array<double>, layer_name string, zoom int"
+
+
 def write_tiles(tiles: DataFrame, path: str) -> None:
     """Store tiles under ``path/layer_name=<layer>/zoom=<z>/``.
 
@@ -26,7 +29,7 @@ def write_tiles(tiles: DataFrame, path: str) -> None:
 
 def read_tiles(spark: SparkSession, path: str, layer: str | None = None, zoom: int | None = None) -> DataFrame:
     """Read stored tiles; ``layer`` and ``zoom`` become partition filters that skip other folders."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(TILES).parquet(path)  # else a layer named 007 would come back as 7
     if layer is not None:
         df = df.where(F.col("layer_name") == layer)
     if zoom is not None:

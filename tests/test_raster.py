@@ -119,3 +119,14 @@ def test_plans_stay_in_the_jvm(spark, small):
     for q in (plans.mask_to_areas, plans.tile_layout, plans.aoi_class_counts):
         plan = q(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_stored_layers_keep_their_names_and_inputs_apart(spark, scratch):
+    """A layer named 007 comes back as text, and reading one layer and zoom skips other folders."""
+    from fieldwork.sources.tiles import read_tiles, write_tiles
+
+    rows = [(1, 0, 0, [1.0], "007", 3), (1, 1, 0, [2.0], "007", 4), (2, 0, 0, [3.0], "land", 3)]
+    write_tiles(spark.createDataFrame(rows, "scene_id long, tile_x long, tile_y long, cells array<double>, layer_name string, zoom int"), scratch)
+    got = read_tiles(spark, scratch, "007", 3)
+    assert [tuple(r) for r in got.collect()] == [rows[0]]
+    assert "PartitionFilters: [isnotnull(layer_name" in got._jdf.queryExecution().toString()
