@@ -8,7 +8,7 @@ running sums are distributed instead:
 2. the distinct scores are range-partitioned on ``(group, score desc)`` into ``buckets``
    ranges, and running sums are taken within each range;
 3. per-range totals (at most ``buckets + groups`` rows) give each range's offset, which a
-   broadcast join adds back. The range bounds come from a sample, so the running sums are
+   join adds back. The range bounds come from a sample, so the running sums are
    checkpointed once and both the totals and the join read that copy.
 
 AUC with ties counting half is then a plain sum: Σ_t neg_t · (pos_above_t + pos_t / 2) / (P·N),
@@ -73,8 +73,7 @@ def cumulative_counts(counts: DataFrame, by: Sequence[str] = (), buckets: int |
         F.coalesce(F.sum("_tp").over(before), F.lit(0)).alias("_op"),
         F.coalesce(F.sum("_tn").over(before), F.lit(0)).alias("_on"),
     )
-    # offsets has at most one row per range and group: bounded by buckets + groups.
-    joined = local.join(F.broadcast(offsets), ["_range", *keys])
+    joined = local.join(offsets, ["_range", *keys])
     return joined.select(
         *keys,
         "score",
@@ -98,8 +97,7 @@ def roc_points(cum: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = list(by)
     tot = class_totals(cum, keys)
-    # one row per group: the caller's groups are few (splits, covariates), so tot is small.
-    pts = cum.join(F.broadcast(tot), keys)
+    pts = cum.join(tot, keys)
     curve = pts.select(
         *keys,
         F.col("score").alias("threshold"),
@@ -113,7 +111,10 @@ def roc_points(cum: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def auc_table(cum: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``rows``, ``positives`` and ``auc`` (ties count half; null if a class is missing)."""
+    """Per group: ``rows``, ``positives`` and ``auc`` (ties count half; null if a class is missing).
+
+    Without ``by`` there is always one row, also for an empty table.
+    """
     keys = list(by)
     g = cum.groupBy(*keys).agg(
         F.sum("pos").alias("P"),
@@ -123,33 +124,34 @@ def auc_table(cum: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_area") / (F.col("P") * F.col("N")))
     return g.select(
         *keys,
-        (F.col("P") + F.col("N")).cast("bigint").alias("rows"),
-        F.col("P").cast("bigint").alias("positives"),
+        F.coalesce(F.col("P") + F.col("N"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("P", F.lit(0)).cast("bigint").alias("positives"),
         auc.cast("double").alias("auc"),
     )
 
 
-def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Groups to run by; a single constant group when none is given."""
-    if by:
-        return df, list(by)
-    return df.withColumn("_group", F.lit(0)), ["_group"]
+def _cumulative(df: DataFrame, score: Column, label: Column, by: Sequence[str], buckets: int | None) -> DataFrame:
+    return cumulative_counts(score_counts(df, score, label, by), by, buckets)
 
 
 def auc(df: DataFrame, score: Column, label: Column, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Exact AUC per group of ``(score, label)`` rows, ties counting half."""
-    g, keys = _grouped(df, by)
-    out = auc_table(cumulative_counts(score_counts(g, score, label, keys), keys, buckets), keys)
-    return out if by else out.drop("_group")
+    return auc_table(_cumulative(df, score, label, by, buckets), by)
 
 
 def roc_curve(
     df: DataFrame, score: Column, label: Column, by: Sequence[str] = (), buckets: int | None = None
 ) -> DataFrame:
-    """Exact ROC points per group of ``(score, label)`` rows."""
-    g, keys = _grouped(df, by)
-    out = roc_points(cumulative_counts(score_counts(g, score, label, keys), keys, buckets), keys)
-    return out if by else out.drop("_group")
+    """Exact ROC points per group of ``(score, label)`` rows.
+
+    Without ``by`` the point ``(0, 0)`` is there for an empty table too.
+    """
+    if by:
+        return roc_points(_cumulative(df, score, label, by, buckets), by)
+    cum = _cumulative(df.withColumn("_group", F.lit(0)), score, label, ["_group"], buckets)
+    curve = roc_points(cum, ["_group"]).drop("_group").where(F.col("threshold").isNotNull())
+    no_threshold = F.first(F.lit(None).cast("double")).alias("threshold")
+    return cum.agg(no_threshold).select("threshold", F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")).unionByName(curve)
 
 
 def approx_auc(df: DataFrame, score: Column, label: Column, bins: int = 1000, accuracy: int = 100000) -> DataFrame:
@@ -163,7 +165,7 @@ def approx_auc(df: DataFrame, score: Column, label: Column, bins: int = 1000, ac
     qs = [i / bins for i in range(1, bins)]
     row = scored.agg(F.percentile_approx("score", qs, accuracy).alias("q")).first()
     edges = sorted({float(v) for v in (row["q"] or [])})
-    splits = [float("-inf"), *edges, float("inf")]
+    splits = [float("-inf"), *(edges or [0.0]), float("inf")]
     binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(scored)
     out = auc(binned, F.col("bin"), F.col("label"), buckets=1)
     return out.select(F.col("auc").alias("auc_approx"))

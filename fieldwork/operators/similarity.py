@@ -32,7 +32,6 @@ SCORE_THRESHOLD = 0.97  # a neighbour needs a score strictly above this
 STRENGTH_THRESHOLD = 50  # and strictly more co-rating pairs than this
 TOP_K = 10
 SALT_ROWS = 2000  # items per user above which the user's pairs are split over salts
-MAX_SALTS = 512
 
 
 def rating_rows(ratings: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _salted_user_pairs(rows: DataFrame, payload: list[str], salt_rows: int, max_salts: int) -> DataFrame:
+def _salted_user_pairs(rows: DataFrame, payload: list[str], salt_rows: int) -> DataFrame:
     """Pairs of rows of the same user with ``a.item_id < b.item_id``, split for heavy users.
 
     ``rows`` holds ``user_id``, ``item_id`` and the ``payload`` columns. Returns
@@ -73,7 +72,7 @@ def _salted_user_pairs(rows: DataFrame, payload: list[str], salt_rows: int, max_
         rows.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > salt_rows)
-        .select("user_id", F.least(F.ceil(F.col("_rows") / salt_rows), F.lit(max_salts)).cast("int").alias("_salts"))
+        .select("user_id", F.ceil(F.col("_rows") / salt_rows).cast("int").alias("_salts"))
     )
     sized = rows.join(heavy, "user_id", "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
     left = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
@@ -87,14 +86,14 @@ def _salted_user_pairs(rows: DataFrame, payload: list[str], salt_rows: int, max_
     return a.join(b, ["user_id", "_salt"]).where(F.col("item_a") < F.col("item_b")).drop("_salt")
 
 
-def co_ratings(ratings: DataFrame, salt_rows: int = SALT_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
+def co_ratings(ratings: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
     """Every pair of rating rows one user gave to two items, smaller item first.
 
     A multiset of ``item_a, item_b, rating_a, rating_b``: repeated rows each pair up, and no row
     pairs an item with itself.
     """
     r = rating_rows(ratings)
-    pairs = _salted_user_pairs(r, ["rating"], salt_rows, max_salts)
+    pairs = _salted_user_pairs(r, ["rating"], salt_rows)
     return pairs.select("item_a", "item_b", "rating_a", "rating_b")
 
 
@@ -117,17 +116,17 @@ def scored(sums: DataFrame) -> DataFrame:
     )
 
 
-def pair_sums(ratings: DataFrame, salt_rows: int = SALT_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
+def pair_sums(ratings: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
     """Additive sufficient statistics of every co-rated pair: ``strength, xy, xx, yy``."""
     stats = rating_stats(ratings)
-    return _pair_sums(_salted_user_pairs(stats, ["n", "s", "q"], salt_rows, max_salts))
+    return _pair_sums(_salted_user_pairs(stats, ["n", "s", "q"], salt_rows))
 
 
 def item_similarities(
-    ratings: DataFrame, salt_rows: int = SALT_ROWS, max_salts: int = MAX_SALTS, persist: bool = False
+    ratings: DataFrame, salt_rows: int = SALT_ROWS, persist: bool = False
 ) -> DataFrame:
     """Score and strength of every item pair with a shared rater: ``item_a < item_b``."""
-    out = scored(pair_sums(ratings, salt_rows, max_salts))
+    out = scored(pair_sums(ratings, salt_rows))
     return out.persist() if persist else out
 
 

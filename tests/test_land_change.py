@@ -210,3 +210,10 @@ def test_arrival_lag_counts(spark):
     assert (got["app"].rows, got["app"].late_rows, got["app"].max_lag_seconds) == (4, 1, 90000)
     assert got["app"].late_share == 0.25 and got["app"].median_lag_seconds in (20, 30)
     assert (got["import"].rows, got["import"].late_rows, got["import"].median_lag_seconds) == (1, 1, 3 * 86400)
+
+
+def test_roc_and_auc_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "score double, label int")
+    assert [tuple(r) for r in ev.roc_curve(none, F.col("score"), F.col("label")).collect()] == [(None, 0.0, 0.0)]
+    assert [tuple(r) for r in ev.approx_auc(none, F.col("score"), F.col("label")).collect()] == [(None,)]
+    assert [tuple(r) for r in ev.auc(none, F.col("score"), F.col("label")).collect()] == [(0, 0, None)]
