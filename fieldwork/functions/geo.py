@@ -83,6 +83,72 @@ def from_crs_lat(y: Column, crs: Column) -> Column:
     return F.coalesce(_check_crs(crs), F.when(crs == WEB_MERCATOR, mercator_lat(y)).otherwise(y))
 
 
+# Albers equal-area conic of EPSG:5070 on the GRS 80 ellipsoid: standard parallels 29.5 and 45.5
+# degrees, origin at 23 degrees north and 96 degrees west.
+CONUS_ALBERS = "EPSG:5070"
+_FLATTENING = 1 / 298.257222101
+_E2 = _FLATTENING * (2 - _FLATTENING)
+_E = math.sqrt(_E2)
+_ORIGIN_LON = -96.0
+
+
+def _authalic(sin_lat: float) -> float:
+    s = _E * sin_lat
+    return (1 - _E2) * (sin_lat / (1 - s * s) + math.atanh(s) / _E)
+
+
+def _parallel(lat: float) -> tuple[float, float]:
+    """Squared relative radius of a parallel, and its authalic value."""
+    s = math.sin(math.radians(lat))
+    return math.cos(math.radians(lat)) ** 2 / (1 - _E2 * s * s), _authalic(s)
+
+
+(_M1, _Q1), (_M2, _Q2) = _parallel(29.5), _parallel(45.5)
+_CONE = (_M1 - _M2) / (_Q2 - _Q1)
+_C = _M1 + _CONE * _Q1
+ALBERS_RADIUS_0 = EARTH_RADIUS * math.sqrt(_C - _CONE * _parallel(23.0)[1]) / _CONE
+
+
+def albers_radius(lat: Column) -> Column:
+    """Distance of a parallel from the centre of the cone, metres; y is measured from ``ALBERS_RADIUS_0``."""
+    sin_lat = F.sin(F.radians(lat))
+    s = F.lit(_E) * sin_lat
+    q = F.lit(1 - _E2) * (sin_lat / (1 - s * s) + F.atanh(s) / F.lit(_E))
+    return F.lit(EARTH_RADIUS / _CONE) * F.sqrt(F.lit(_C) - F.lit(_CONE) * q)
+
+
+def albers_angle(lon: Column) -> Column:
+    """Angle of a meridian at the centre of the cone, radians from the central meridian."""
+    return F.lit(_CONE) * F.radians(lon - F.lit(_ORIGIN_LON))
+
+
+def _albers_lat(radius: Column) -> Column:
+    """Latitude of a parallel, by the series for the latitude of equal area (good to 1e-9 degrees)."""
+    q = (F.lit(_C) - F.pow(radius * F.lit(_CONE / EARTH_RADIUS), F.lit(2.0))) / F.lit(_CONE)
+    b = F.asin(q / F.lit(_authalic(1.0)))
+    e4, e6 = _E2**2, _E2**3
+    return F.degrees(
+        b
+        + F.lit(_E2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * F.sin(2 * b)
+        + F.lit(23 * e4 / 360 + 251 * e6 / 3780) * F.sin(4 * b)
+        + F.lit(761 * e6 / 45360) * F.sin(6 * b)
+    )
+
+
+def albers_bounds(x0: Column, y0: Column, x1: Column, y1: Column) -> list[Column]:
+    """West, south, east and north bounds in degrees of a rectangle in Albers metres.
+
+    Parallels are circles around the centre of the cone and meridians lines through it, so the
+    extremes lie at corners or straight above or below that centre.
+    """
+    near = F.when((x0 <= 0) & (x1 >= 0), F.lit(0.0)).otherwise(F.least(F.abs(x0), F.abs(x1)))
+    far = F.greatest(F.abs(x0), F.abs(x1))
+    top, bottom = F.lit(ALBERS_RADIUS_0) - y1, F.lit(ALBERS_RADIUS_0) - y0
+    angles = [F.atan2(x, d) for x in (x0, x1) for d in (top, bottom)]
+    west, east = (F.lit(_ORIGIN_LON) + F.degrees(f(*angles)) / F.lit(_CONE) for f in (F.least, F.greatest))
+    return [west, _albers_lat(F.hypot(far, bottom)), east, _albers_lat(F.hypot(near, top))]
+
+
 def point_in_ring(x: Column, y: Column, ring: Column) -> Column:
     """True when ``(x, y)`` lies inside or on the polygon ``ring`` (``array<struct<x, y>>``).
 

@@ -278,3 +278,31 @@ def most_rated_item(ratings: DataFrame) -> int | None:
         .first()
     )
     return None if row is None else int(row[0])
+
+
+def recommendations(
+    ratings: DataFrame, k: int = TOP_K, min_score: float = SCORE_THRESHOLD, min_strength: int = STRENGTH_THRESHOLD
+) -> DataFrame:
+    """For every user, the ``k`` unrated items with the highest predicted rating.
+
+    The prediction is the mean of the user's own ratings of items similar to the candidate, weighted
+    by their similarity; ``support`` counts those ratings. An item the user has any row for, also
+    without a rating, is no candidate. Users without a candidate have no rows.
+
+    A user's ratings of one item are reduced to one row before they meet the item's neighbours.
+    """
+    similar = item_similarities(ratings).where(passes(F.col("score"), F.col("strength"), min_score, min_strength))
+    sides = F.array(
+        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("candidate")),
+        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("candidate")),
+    )
+    neighbours = similar.select("score", F.inline(sides))
+    evidence = rating_stats(ratings).join(neighbours, "item_id").groupBy("user_id", F.col("candidate").alias("item_id"))
+    predicted = evidence.agg(
+        F.round(F.sum(F.col("score") * F.col("s")) / F.sum(F.col("score") * F.col("n")), 6).alias("predicted"),
+        F.sum("n").alias("support"),
+    )
+    unrated = predicted.join(ratings.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("predicted"), F.desc("support"), "item_id")
+    ranked = unrated.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "item_id", "predicted", "support")

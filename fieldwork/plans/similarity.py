@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldwork.operators import ingest
 from fieldwork.operators import similarity as sim
 from fieldwork.session import job_dir
+from fieldwork.sources import text
 from fieldwork.sources.tables import read_table
 
 
@@ -132,3 +133,28 @@ def similar_items_latest_ratings(spark: SparkSession, root: str, item_id: int |
     """
     latest = sim.latest_ratings(read_table(spark, root, "user_ratings"))
     return sim.similar_items(latest, _item(latest, item_id))
+
+
+def item_recommendations_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Recommend to every user the 10 unrated items with the highest predicted rating.
+
+    Stores them under ``out_dir/recommendations`` (replaced on a rerun) and returns the stored table.
+    """
+    path = f"{out_dir or job_dir(spark, 'item_recommendations', root)}/recommendations"
+    sim.recommendations(_ratings(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def similarity_files_job(spark: SparkSession, ratings_path: str, items_path: str, out_dir: str) -> DataFrame:
+    """From text files to named pairs: score every co-rated item pair of the rating files, with both titles.
+
+    Non-empty lines that do not parse go to ``out_dir/quarantine``, those of the rating files under
+    ``ratings`` and those of the item files under ``items``. Titles are null for unlisted items.
+    """
+    ratings = text.read_rating_lines(spark, ratings_path)
+    items = text.read_item_lines(spark, items_path)
+    ingest.rating_quarantine(ratings).drop("line_no").write.mode("overwrite").parquet(f"{out_dir}/quarantine/ratings")
+    ingest.catalog_quarantine(items).select("line").write.mode("overwrite").parquet(f"{out_dir}/quarantine/items")
+    scored = sim.item_similarities(ingest.valid_ratings(ratings))
+    named = sim.pairs_with_titles(scored, ingest.current_titles(items))
+    return named.select("item_a", "item_b", "title_a", "title_b", "score", "strength")

@@ -72,6 +72,33 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("cells", T.ArrayType(T.IntegerType())),
         ]
     ),
+    "cover_grids": T.StructType(
+        [
+            T.StructField("grid_id", T.LongType()),
+            T.StructField("layer_name", T.StringType()),
+            T.StructField("crs", T.StringType()),
+            T.StructField("origin_x", T.DoubleType()),
+            T.StructField("origin_y", T.DoubleType()),
+            T.StructField("cell_width", T.DoubleType()),
+            T.StructField("cell_height", T.DoubleType()),
+            T.StructField("cols", T.IntegerType()),
+            T.StructField("rows", T.IntegerType()),
+            T.StructField("nodata", T.IntegerType()),
+            T.StructField("start_year", T.IntegerType()),
+            T.StructField("end_year", T.IntegerType()),
+        ]
+    ),
+    "cover_blocks": T.StructType(
+        [
+            T.StructField("grid_id", T.LongType()),
+            T.StructField("year", T.IntegerType()),
+            T.StructField("block_col", T.IntegerType()),
+            T.StructField("block_row", T.IntegerType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("cells", T.ArrayType(T.IntegerType())),
+        ]
+    ),
     "aoi_shapes": T.StructType(
         [
             T.StructField("aoi_id", T.LongType()),

@@ -1,6 +1,4 @@
-"""Text sources and sinks: CSV with a header, LIBSVM training files, raw rating and catalogue
-text drops, and text or Parquet exports of the similarity table.
-"""
+"""Text sources and sinks: CSV with a header, LIBSVM training files, and rating and item files."""
 
 from __future__ import annotations
 
@@ -9,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldwork.functions.similarity import report_line
 from fieldwork.operators import ingest
 
 
@@ -65,71 +62,24 @@ def libsvm_as_arrays(df: DataFrame) -> DataFrame:
     return df.select("label", vector_to_array("features").alias("features"))
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Whitespace-separated rating text files: ``user_id, item_id, rating`` of each valid line.
+def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Rating text files as parsed lines: ``file_name, valid, user_id, item_id, rating, line``.
 
-    Fields after the third are ignored. Lines that do not parse are dropped here; the ingest
-    jobs keep them in a quarantine table instead.
+    Fields after the third are ignored. Lines that do not parse stay, flagged, for the caller to
+    reject or to put aside. ``line_no`` is null, as a line's number is not known without reading its
+    file in one task.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
     )
-    return ingest.valid_ratings(ingest.parse_rating_lines(lines)).select("user_id", "item_id", "rating")
+    return ingest.parse_rating_lines(lines)
 
 
-def read_byte_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as raw bytes in a ``line`` column, whatever their encoding.
+def read_item_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Pipe-separated item files as parsed lines: ``line_no, valid, item_id, title, line``.
 
-    The files are read as ISO-8859-1, which maps every byte to one character, with no field
-    separator or quoting, and encoded back, so each line's bytes arrive unchanged.
+    ``line`` has the bytes as they are in the file, whatever their encoding. ``line_no`` is a position
+    that sorts as the lines do (by file, then place in the file), not a number.
     """
-    raw = (
-        spark.read.option("encoding", "ISO-8859-1")
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("escape", "")
-        .option("header", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema("value string")
-        .csv(path)
-    )
-    return raw.select(F.encode(F.coalesce("value", F.lit("")), "ISO-8859-1").alias("line"), "_metadata")
-
-
-def read_item_names(spark: SparkSession, path: str) -> DataFrame:
-    """Pipe-separated catalogue files: one current ``item_id, title`` per item.
-
-    Bytes of 0x80 and above are dropped. For an id listed more than once the line that comes
-    last (by file, then position in the file) wins.
-    """
-    lines = read_byte_lines(spark, path).select(ingest.scan_position().alias("line_no"), "line")
-    parsed = ingest.parse_catalog_lines(lines)
-    return parsed.where("valid").groupBy("item_id").agg(F.max_by("title", "line_no").alias("title"))
-
-
-def write_similarities(sims: DataFrame, path: str, fmt: str = "parquet", sort: bool = True) -> None:
-    """Store a pair table under ``path`` as Parquet, CSV or tab-separated text.
-
-    With ``sort`` the table is range-partitioned and sorted by pair, so part files in name
-    order hold the rows in pair order.
-    """
-    out = sims.orderBy("item_a", "item_b") if sort else sims
-    w = out.write.mode("overwrite")
-    if fmt == "parquet":
-        w.parquet(path)
-    elif fmt == "csv":
-        w.option("header", True).csv(path)
-    elif fmt == "text":
-        out.select(
-            F.concat_ws("\t", "item_a", "item_b", F.col("score").cast("string"), F.col("strength").cast("string")).alias("value")
-        ).write.mode("overwrite").text(path)
-    else:
-        raise ValueError(f"unknown format {fmt!r}; use 'parquet', 'csv' or 'text'")
-
-
-def write_report(lines: DataFrame, path: str) -> None:
-    """Write ranked neighbours (``rank, title, score, strength``) as report text, in rank order."""
-    lines.orderBy("rank").select(
-        report_line(F.col("title"), F.col("score"), F.col("strength")).alias("value")
-    ).coalesce(1).write.mode("overwrite").text(path)
+    lines = spark.read.text(path).select(ingest.scan_position().alias("line_no"), F.col("value").cast("binary").alias("line"))
+    return ingest.parse_catalog_lines(lines)

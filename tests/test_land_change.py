@@ -217,3 +217,26 @@ def test_roc_and_auc_of_an_empty_table(spark):
     assert [tuple(r) for r in ev.roc_curve(none, F.col("score"), F.col("label")).collect()] == [(None, 0.0, 0.0)]
     assert [tuple(r) for r in ev.approx_auc(none, F.col("score"), F.col("label")).collect()] == [(None,)]
     assert [tuple(r) for r in ev.auc(none, F.col("score"), F.col("label")).collect()] == [(0, 0, None)]
+
+
+def test_category_with_one_outcome_scores_at_the_limit(spark):
+    rows = [(c, float(x), int(c == 3 or (c == 1 and x % 3 == 0))) for c in (1, 2, 3) for x in range(12)]
+    df = spark.createDataFrame(rows, "cover int, x double, change int")
+    model = md.fit_by_category(df, "cover", ["x"], "change")
+    asked = spark.createDataFrame([(1, 0.0), (2, 0.0), (3, 0.0), (4, 0.0)], "cover int, x double")
+    got = {r.cover: r.log_odds for r in model.score(asked).collect()}
+    assert got.keys() == {1, 2, 3} and got[2] == -math.inf and got[3] == math.inf and math.isfinite(got[1])
+    one_outcome = md.fit_by_category(df.where("cover = 2"), "cover", ["x"], "change")
+    assert one_outcome.score(asked).count() == 0
+
+
+def test_county_holdout_leaves_out_unseen_classes_and_missing_outcomes(spark, scratch):
+    rows = []
+    for i in range(40):
+        rows.append((i, "north", 41, float(i % 7), 30.0 * i, 60.0 * (i % 5), int(i % 3 == 0)))
+        rows.append((100 + i, "south", 41 if i else 95, float(i % 5), 30.0 * i, 90.0, 0))
+    table = spark.createDataFrame(rows, "obs_id long, county string, land_cover int, slope double, roads_dist double, developped_dist double, change int")
+    table = table.selectExpr("obs_id", "county", "0D x", "0D y", "land_cover", "slope", "roads_dist", "developped_dist", "change", "2011 year")
+    table.union(table).write.parquet(f"{scratch}/land_obs.parquet")
+    got = {r.county: (r.rows, r.positives, r.auc) for r in land_change.county_holdout_job(spark, scratch, f"{scratch}/out").collect()}
+    assert got == {"north": (40, 14, None), "south": (39, 0, None)}

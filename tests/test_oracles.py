@@ -7,9 +7,9 @@ import os
 import pytest
 
 import oracle
-from fieldwork.plans import ingest, land_change, raster, similarity, streaming
+from fieldwork.plans import cover, ingest, land_change, raster, similarity, streaming
 
-MODULES = [similarity, ingest, land_change, raster, streaming]
+MODULES = [cover, similarity, ingest, land_change, raster, streaming]
 NAMES = sorted(f[: -len(".sql")] for f in os.listdir(oracle.SQL_DIR) if f.endswith(".sql"))
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 from collections import defaultdict
 
 import pytest
 
 from fieldwork.operators import similarity as sim
+from fieldwork.plans import similarity
 
 # Made-up ratings for the test: (user, item, rating).
 CASE = [
@@ -139,3 +141,25 @@ def test_latest_rating_replaces_older_ones(spark):
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp, loaded_at timestamp")
     got = sorted(tuple(r) for r in sim.latest_ratings(df).collect())
     assert got == [(1, 2, 5.0), (1, 3, 4.0)]
+
+
+def test_pairs_from_text_files(spark, scratch):
+    for folder in ("ratings", "items"):
+        os.mkdir(f"{scratch}/{folder}")
+    with open(f"{scratch}/ratings/a", "wb") as f:
+        f.write(b"user item rating\n1\t10 4 881250949\r\n 1 20 2.0\n\n2 10 3\r2 20 3 x y\n2 30 4,5\n1 40 1")
+    with open(f"{scratch}/items/all", "wb") as f:
+        f.write(b"10|Old|\n20|Caf\xe9 \xc3\xa9 |x\r\n\n10| New\n7\n")
+    got = similarity.similarity_files_job(spark, f"{scratch}/ratings", f"{scratch}/items", f"{scratch}/out").collect()
+    pairs = {(r.item_a, r.item_b): (r.title_a, r.title_b, r.strength) for r in got}
+    assert pairs == {(10, 20): (" New", "Caf  ", 2), (10, 40): (" New", None, 1), (20, 40): ("Caf  ", None, 1)}
+    assert next(r.score for r in got if r.strength == 2) == pytest.approx(17 / (5 * 13**0.5))
+    bad = {r.line for r in spark.read.parquet(f"{scratch}/out/quarantine/ratings").collect()}
+    assert bad == {"user item rating", "2 30 4,5"}
+    assert [bytes(r.line) for r in spark.read.parquet(f"{scratch}/out/quarantine/items").collect()] == [b"7"]
+
+
+def test_recommendations_use_own_ratings_of_similar_items(spark):
+    rows = [(u, i, 4.0) for u in range(60) for i in (1, 2)] + [(100, 1, 5.0), (100, 1, 2.0), (101, 1, 3.0), (101, 2, None)]
+    got = sim.recommendations(spark.createDataFrame(rows, "user_id long, item_id long, rating double")).collect()
+    assert [tuple(r) for r in got] == [(100, 1, 2, 3.5, 2)]
