@@ -61,7 +61,8 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     """``doc_id, start, n``: runs of ``n`` windows from word ``start`` on that each also start elsewhere.
 
     A bucket shared by very many strings is split by document. What repeats inside a part is found
-    there; the windows left over are few for each part and meet again one by one.
+    there. Windows that are alone in their part meet again one by one, with one row for each window
+    that repeats in another part.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,13 +106,16 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
             new[1:] &= ~repeated[:-1] | (row[1:] != row[:-1])
             starts = np.flatnonzero(new)
             ends = np.flatnonzero(repeated & np.append(new[1:] | ~repeated[1:], True)) + 1
-            alone = np.flatnonzero(~repeated & (np.asarray(bucket.column("parts"))[row] > 1))
-            here = np.concatenate([starts, alone])
+            split = np.asarray(bucket.column("parts"))[row] > 1
+            alone = np.flatnonzero(~repeated & split)
+            first = order[np.append(same, False) & ~np.append(False, same)] if len(order) else order
+            first = first[split[first]]  # stands for all copies of its window here
+            here = np.concatenate([starts, alone, first])
             yield pa.RecordBatch.from_arrays(
                 [
                     bucket.column("doc_id").take(pa.array(row[here])),
                     pa.array(word[here].astype(np.int32)),
-                    pa.array(np.concatenate([ends - starts, np.ones(len(alone), np.int64)]).astype(np.int32)),
+                    pa.array(np.concatenate([ends - starts, np.ones(len(alone), np.int64), np.zeros(len(first), np.int64)]).astype(np.int32)),
                     pa.array(codes[here].view(np.int64), mask=np.arange(len(here)) < len(starts)),
                 ],
                 names=["doc_id", "start", "n", "alone"],
@@ -127,7 +131,7 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     sent = sent.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
     found = sent.mapInArrow(count, "doc_id long, start int, n int, alone long")
     again = found.where("alone IS NOT NULL").groupBy("alone").agg(F.collect_list(F.struct("doc_id", "start", "n")).alias("same"))
-    again = again.where(F.size("same") > 1).select(F.inline("same"))  # one for each part of a bucket at most
+    again = again.where(F.size("same") > 1).select(F.inline("same")).where("n > 0")  # one for each part of a bucket at most
     return found.where("alone IS NULL").drop("alone").union(again)
 
 

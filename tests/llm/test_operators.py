@@ -88,6 +88,22 @@ def test_repeated_windows_match_a_count_of_all(docs, rows, nothing, monkeypatch,
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_repeated_windows_meet_across_the_parts_of_a_bucket(spark, monkeypatch):
+    """Three copies of each of many made-up passages, in buckets of two parts that different tasks count."""
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", 2)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "50"}
+    before = {name: spark.conf.get(name) for name in settings}
+    texts = [" ".join(f"w{i}x{j}" for j in range(repeats.WINDOW)) for i in range(20)]
+    df = spark.createDataFrame([(3 * i + c, t) for i, t in enumerate(texts) for c in range(3)], "doc_id long, text string")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert repeats.without_repeats(df).where("n_removed < n_words").count() == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_personal_spans_match_plain_patterns():
     """Random strings of digits and marks, against one regular expression for each kind."""
     rng = random.Random(1)
