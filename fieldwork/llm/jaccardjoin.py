@@ -8,7 +8,8 @@ documents. The members of what is left are compared in full.
 
 Groups of many near copies would meet in all pairs. So each element first links its documents to
 one of them only, and only documents that this leaves in different classes are paired afterwards:
-no link between classes is lost, and none within a class is computed twice.
+no link between classes is lost, and none within a class is computed twice. Groups are paired
+unless all members of both are in one class.
 """
 
 from __future__ import annotations
@@ -170,11 +171,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links = _similar(pairs.union(own), docs, n, percent)
     labels = stored(components(links), "labels")
 
-    placed = stored(_labelled(elements, "group", labels), "placed")
-    spread = placed.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main")).where("low <> high")
-    mixed = placed.join(spread.select("element", "main"), "element")
-    rest = mixed.where("label <> main").select("element", *[F.col(c).alias(f"{c}_a") for c in ("group", "size", "label")])
-    met = rest.join(mixed, "element").where("label <> label_a AND (label = main OR group_a < group)")
+    kinds = _labelled(grouped, "doc", labels).groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    kinds = kinds.select("group", F.expr("CASE WHEN low = high THEN low END").alias("label"))  # null: members of several classes
+    placed = stored(elements.join(kinds, "group"), "placed")
+    spread = placed.groupBy("element").agg(F.mode("label").alias("main"))
+    rest = placed.join(spread, "element").where("NOT label <=> main OR label IS NULL")
+    rest = rest.select("element", "main", *[F.col(c).alias(f"{c}_a") for c in ("group", "size", "label")])
+    met = rest.join(placed, "element").where("group <> group_a AND coalesce(label <> label_a, true) AND (coalesce(label = main, false) OR group_a < group)")
     ordered = [F.least("group_a", "group").alias("a"), F.greatest("group_a", "group").alias("b")]
     met = met.groupBy(*ordered).agg(F.count("*").alias("n"), F.min(F.struct("size_a", "size")).alias("s"))
     pairs = met.where(F.col("n") >= _enough_shared(F.col("s.size_a"), F.col("s.size"), percent)).select("a", "b")

@@ -72,6 +72,17 @@ def test_near_duplicates_match_all_pairs(docs, rows, nothing):
     assert jaccardjoin.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_link_through_any_member_of_a_group(spark):
+    """Made-up texts of 20 words, each with two longer copies that are similar to it but not to each other."""
+    texts = []
+    for i in range(40):
+        base = " ".join(f"b{i}x{j}" for j in range(20))
+        texts += [f"{base} {' '.join(f'{end}{i}x{j}' for j in range(3))}" for end in "pq"] + [base]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccardjoin.near_duplicates(df).collect()}
+    assert got == {i: i - i % 3 for i in range(120)}
+
+
 @pytest.mark.parametrize("bucket_rows", [2000, 1])
 def test_repeated_windows_match_a_count_of_all(docs, rows, nothing, monkeypatch, bucket_rows):
     monkeypatch.setattr(repeats, "BUCKET_ROWS", bucket_rows)
