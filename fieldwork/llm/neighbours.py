@@ -1,59 +1,33 @@
-"""Approximate nearest neighbours by windows on shifted space-filling curves.
+"""Nearest neighbours by inner product, exactly.
 
-Vectors are projected to a few dimensions and ordered along a Hilbert curve, several times with
-other projections and shifts. Vectors that are close tend to be close on some curve. Spark sorts
-each curve by range partitioning; a query is compared with the blocks around its own place, and
-the candidates of all curves are ranked by their exact score.
+Every query meets every vector: blocks of queries and slices of the vectors are dealt out in pairs,
+and each pair is one matrix product. The best of all slices are ranked by their exact score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import stored, with_position
-
-CURVES = 24
-DIMENSIONS = 8
-BITS = 6
-#: Vectors in a block; a query meets those of its own block and of the ones before and after.
-BLOCK = 1024
+from fieldwork.llm.storage import stored
 
+#: Most vectors in a slice and most queries in a block, about.
+BLOCK = 65_536
+#: Slices of the vectors at least, so that small tables are shared among tasks too.
+LEAST_SLICES = 16
+#: Scores that a task holds at once.
+SCORES = 1 << 23
 
-def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Places along the Hilbert curve of integer ``cells`` (rows by dimensions, under 2**bits).
 
-    Skilling's transform, on all rows at once.
-    """
-    x = cells.astype(np.int64).copy()
-    n = x.shape[1]
-    q = 1 << (bits - 1)
-    while q > 1:
-        p = q - 1
-        for i in range(n):
-            high = (x[:, i] & q) != 0
-            swap = np.where(high, 0, (x[:, 0] ^ x[:, i]) & p)
-            x[:, 0] ^= np.where(high, p, swap)
-            x[:, i] ^= swap
-        q >>= 1
-    for i in range(1, n):
-        x[:, i] ^= x[:, i - 1]
-    t = np.zeros(len(x), np.int64)
-    q = 1 << (bits - 1)
-    while q > 1:
-        t ^= np.where(x[:, n - 1] & q, q - 1, 0)
-        q >>= 1
-    x ^= t[:, None]
-    key = np.zeros(len(x), np.int64)
-    for b in range(bits - 1, -1, -1):
-        for i in range(n):
-            key = key << 1 | (x[:, i] >> b & 1)
-    return key
+def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``count`` largest scores of each row; of equal ones the first columns."""
+    least = np.partition(scores, -count, axis=1)[:, -count] if count < scores.shape[1] else np.full(len(scores), -np.inf)
+    rows, columns = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+    return rows[order], columns[order]
 
 
 def _usable(v: Column) -> Column:
@@ -61,14 +35,13 @@ def _usable(v: Column) -> Column:
     return v.isNotNull() & whole & F.exists(v, lambda x: x != 0)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = CURVES, block: int = BLOCK, seed: int = 7) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors(vec_id, embedding)`` with the largest inner product, for each query.
 
     Returns ``query_id, rank, vec_id, score``. Every row but the query's own is a candidate; ties go
     to the smaller id. Vectors that are null, zero or hold null or non-finite components take no
-    part. Equal vectors stand on the curves once, so large groups of them neither crowd out other
-    neighbours nor gather in a block: only their ``k + 1`` smallest ids can ever be returned. All
-    vectors have the same length.
+    part. Equal vectors are compared once, so large groups of them do not crowd out other neighbours:
+    only their ``k + 1`` smallest ids can ever be returned. All vectors have the same length.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
     rows = rows.where(_usable(F.col("v"))).withColumns({"query": is_query, "v": F.transform("v", lambda x: x + F.lit(0.0))})
@@ -78,46 +51,33 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, curves: int = CUR
         ids.groupBy("code", "v").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("point", F.expr("ids[0]")), "points"
     )
     asked = rows.where("query").select("code", F.col("v").alias("_v")).distinct()
-    asked = points.join(asked, (points["code"] == asked["code"]) & (points["v"] == asked["_v"])).select("point")
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            v = np.asarray(batch.column(1).flatten(), dtype=np.float64).reshape(len(batch), -1)
-            v = v / np.sqrt((v * v).sum(axis=1, keepdims=True))
-            for c in range(curves):
-                rng = np.random.default_rng([seed, c])
-                axes = np.linalg.qr(rng.standard_normal((max(v.shape[1], DIMENSIONS), DIMENSIONS)))[0][: v.shape[1]]
-                at = v @ axes * np.sqrt(v.shape[1]) / 6 + 0.5 + rng.uniform(-0.25, 0.25, DIMENSIONS)
-                cells = np.clip(at * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.full(len(v), c, np.int32)), pa.array(hilbert_keys(cells, BITS))], names=["point", "curve", "key"]
-                )
-
-    keyed = points.select("point", "v").mapInArrow(place, "point long, curve int, key long")
-    ordered = with_position(keyed, "curve", [F.col("key"), F.col("point")])
-    ordered = stored(ordered.select("point", "curve", F.floor(F.col("position") / block).alias("block")), "curves")
-    vector = points.select("point", "v")
-    around = ordered.join(asked, "point").withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
-    held = ordered.join(vector, "point").groupBy("curve", "block")
-    around = around.join(vector, "point").select(*[F.col(c).alias(f"asked_{c}") for c in ("point", "v", "curve", "block")])
-    queries = around.groupBy("asked_curve", "asked_block")
+    asked = points.join(asked, (points["code"] == asked["code"]) & (points["v"] == asked["_v"])).select("point", "v")
+    blocks = max(1, -(-asked.count() // BLOCK))
+    slices = max(LEAST_SLICES, -(-points.count() // BLOCK))
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("point"), F.lit(n)).cast("int")
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    held = points.select("point", "v", dealt(slices).alias("slice"), each(blocks).alias("block")).groupBy("slice", "block")
+    queries = asked.select(F.col("point").alias("query"), F.col("v").alias("asked"), each(slices).alias("to"), dealt(blocks).alias("of")).groupBy("to", "of")
 
     def best(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if not len(own) or not len(asking):
-            return pd.DataFrame({"query": [], "point": [], "score": []})
-        own = own.sort_values("point")
-        scores = np.stack(asking["asked_v"].to_numpy()) @ np.stack(own["v"].to_numpy()).T
-        top = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-        return pd.DataFrame(
-            {
-                "query": np.repeat(asking["asked_point"].to_numpy(), top.shape[1]),
-                "point": own["point"].to_numpy()[top.ravel()],
-                "score": np.take_along_axis(scores, top, axis=1).ravel(),
-            }
-        )
+        found = [pd.DataFrame({"query": np.empty(0, np.int64), "point": np.empty(0, np.int64), "score": np.empty(0)})]
+        if len(own) and len(asking):
+            own = own.sort_values("point")
+            names, vectors = own["point"].to_numpy(), np.stack(own["v"].to_numpy())
+            step = max(1, SCORES // len(own))
+            for at in range(0, len(asking), step):
+                some = asking.iloc[at : at + step]
+                scores = np.stack(some["asked"].to_numpy()) @ vectors.T
+                rows, columns = _best(scores, k + 1)
+                found.append(pd.DataFrame({"query": some["query"].to_numpy()[rows], "point": names[columns], "score": scores[rows, columns]}))
+        return pd.concat(found, ignore_index=True)
 
     met = held.cogroup(queries).applyInPandas(best, "query long, point long, score double")
-    met = met.groupBy("query", "point").agg(F.max("score").alias("score"))
     met = met.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "point"))).where(F.col("place") <= k + 1)
     named = met.join(points.select("point", "ids", F.col("v").alias("_other")), "point")
     named = named.join(points.select(F.col("point").alias("query"), "code", "v"), "query")

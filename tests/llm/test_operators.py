@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,16 @@ def test_nearest_vectors_match_brute_force(spark):
         assert got[got["query_id"] == q].sort_values("rank")["vec_id"].tolist() == best
 
 
+def test_nearest_vectors_of_a_large_table_with_unequal_norms(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((40_000, 16)) * rng.choice([1, 30], (40_000, 1), p=[0.99, 0.01])
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": range(40_000), "embedding": vectors.tolist()}), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, F.col("vec_id") % 4000 == 0, k=20).toPandas()
+    for q in range(0, 40_000, 4000):
+        best = [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]
+        assert got[got["query_id"] == q].sort_values("rank")["vec_id"].tolist() == best
+
+
 def test_language_models_tell_languages_apart(spark, nothing):
     """Two invented languages of different letters in common order."""
     rng = random.Random(3)
