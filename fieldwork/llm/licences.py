@@ -1,11 +1,14 @@
 """Find the licence of each file: from notices in its text, or from a licence file above it.
 
-Passages that mention a licence are compared with known notices by the cosine of their TF-IDF
-vectors. A file without a notice inherits from the nearest directory with a licence file.
+Whole texts, comments, paragraphs and lines that may state a licence are compared with known licence
+texts, file headers and notices by the cosine of their TF-IDF vectors. A file without a notice
+inherits from the nearest directory with a licence file.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,30 @@ NOTICES = {
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
 }
 
-#: What every notice has; other passages are not compared.
-MENTION = "(?i)licen[cs]e"
+_GNU = """This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1}General
+Public License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any
+later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1}General Public License for more
+details. You should have received a copy of the GNU {1}General Public License along with this program."""
+
+#: Standard headers of source files, by SPDX id.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.""",
+    "GPL-2.0": _GNU.format(";", "", 2),
+    "GPL-3.0": _GNU.format(":", "", 3),
+    "LGPL-3.0": _GNU.format(":", "Lesser ", 3),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+}
+
+#: Every notice, header and licence text has one of these words; other passages are not compared.
+MENTION = "(?i)licen[cs]e|redistribution|permission"
+#: Weight of a word that no template has.
+UNKNOWN = 1.0
 LEAST_COSINE = 0.6
 LICENCE_FILES = ("LICENSE", "LICENCE", "COPYING", "LICENSE.TXT", "LICENSE.MD", "NOTICE")
 
@@ -36,34 +61,45 @@ def _terms(text: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    """Lines that mention a licence."""
-    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: line.rlike(MENTION))
-    return F.when(text.rlike(MENTION), F.array_distinct(lines)).otherwise(F.array().cast("array<string>"))
+    """The text and its comments, paragraphs and lines, as far as they may state a licence."""
+    comments = F.split(F.regexp_replace(text, r"(?m)^[ \t]*+(?!#|//|/?\*|;|--|%)[^\r\n]*+$", "\x01"), "\x01")
+    blocks = F.regexp_extract_all(text, F.lit(r"/\*[\s\S]*?\*/|<!--[\s\S]*?-->"), F.lit(0))
+    parts = F.concat(F.array(text), comments, blocks, F.split(text, r"\r?\n[ \t]*\r?\n"), F.split(text, r"[\r\n]+"))
+    return F.when(text.rlike(MENTION), F.array_distinct(F.filter(parts, lambda p: p.rlike(MENTION)))).otherwise(F.array().cast("array<string>"))
+
+
+def _templates() -> list[tuple[int, str, str]]:
+    texts = [(f.name.removesuffix(".txt"), f.read_text()) for f in resources("fieldwork.llm").joinpath("licence_texts").iterdir()]
+    return [(i, *t) for i, t in enumerate(sorted([*NOTICES.items(), *HEADERS.items(), *texts]))]
+
+
+def _counted(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """``key, term, tf`` with the logarithmic frequency of each term."""
+    terms = rows.select(key, F.explode(_terms(F.col(text))).alias("term"))
+    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def match_notices(passages: DataFrame) -> DataFrame:
-    """``passage, licence, cosine`` for each distinct ``passage`` that is close enough to a notice.
+    """``code, licence, cosine`` for each distinct ``code, passage`` that is close enough to a template.
 
-    Document frequencies are counted over all distinct passages and notices. Of equally close
-    notices the first by name wins.
+    Words weigh by how few templates have them, so a match does not depend on the other passages. Of
+    equally close licences the first by name wins.
     """
-    spark = passages.sparkSession
-    known = spark.createDataFrame(list(NOTICES.items()), "licence string, passage string")
-    distinct = passages.select("passage").distinct()
-    both = distinct.withColumn("licence", F.lit(None).cast("string")).unionByName(known)
-    terms = both.select("passage", "licence", F.explode(_terms(F.col("passage"))).alias("term"))
-    counted = terms.groupBy("passage", "licence", "term").agg(F.count("*").alias("tf"))
-    rare = counted.groupBy("term").agg(F.count("*").alias("df"))
-    weighed = counted.join(rare, "term").withColumn("w", F.col("tf") * F.log1p(1000 / F.col("df")))
-    norms = weighed.groupBy("passage", "licence").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    ours = weighed.where("licence IS NULL").select("passage", "term", "w")
-    theirs = weighed.where("licence IS NOT NULL").select("licence", "term", F.col("w").alias("v"))
-    dots = ours.join(theirs, "term").groupBy("passage", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    dots = dots.join(norms.where("licence IS NULL").select("passage", "norm"), "passage")
-    dots = dots.join(norms.where("licence IS NOT NULL").select("licence", F.col("norm").alias("own")), "licence")
-    close = dots.withColumn("cosine", F.col("dot") / F.col("norm") / F.col("own")).where(F.col("cosine") >= LEAST_COSINE)
-    best = close.groupBy("passage").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence")).alias("best"))
-    return best.select("passage", F.col("best.licence").alias("licence"), (-F.col("best.c")).alias("cosine"))
+    templates = _templates()
+    known = passages.sparkSession.createDataFrame(templates, "template int, licence string, body string")
+    theirs = _counted(known, "template", "body")
+    rare = theirs.groupBy("term").agg(F.log((len(templates) + 1) / F.count("*")).alias("idf"))
+    theirs = theirs.join(rare, "term").select("template", "term", "idf", (F.col("tf") * F.col("idf")).alias("v"))
+    own = theirs.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("own"))
+    theirs = theirs.join(own, "template").join(known.select("template", "licence"), "template")
+    theirs = theirs.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "licence", (F.col("v") / F.col("own")).alias("v"))).alias("in"))
+    ours = _counted(passages.dropDuplicates(["code"]), "code", "passage").join(theirs, "term", "left")
+    ours = ours.withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN)))
+    norms = ours.groupBy("code").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    dots = ours.select("code", "w", F.inline("in")).groupBy("code", "template", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    close = dots.join(norms, "code").withColumn("cosine", F.col("dot") / F.col("norm")).where(F.col("cosine") >= LEAST_COSINE)
+    best = close.groupBy("code").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence")).alias("best"))
+    return best.select("code", F.col("best.licence").alias("licence"), (-F.col("best.c")).alias("cosine"))
 
 
 def licences(files: DataFrame) -> DataFrame:
@@ -75,7 +111,8 @@ def licences(files: DataFrame) -> DataFrame:
     """
     files = files.select("path", "text")
     stated = files.select("path", F.explode(_passages(F.col("text"))).alias("passage"))
-    stated = stated.join(match_notices(stated), "passage")
+    stated = stated.withColumn("code", F.xxhash64("passage"))
+    stated = stated.select("path", "code").join(match_notices(stated.select("code", "passage")), "code")
     own = stated.groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "licence")).alias("own"))
     own = own.select("path", F.col("own.licence").alias("licence"), (-F.col("own.c")).alias("cosine"))
     parts = F.split("path", "/")

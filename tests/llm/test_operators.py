@@ -236,6 +236,16 @@ def test_licences_are_found_and_inherited(spark):
     }
 
 
+def test_licence_texts_and_headers_are_recognised(spark):
+    """Standard texts with a made-up copyright line, and headers as wrapped comments above code."""
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    texts = {f[:-4]: open(os.path.join(folder, f)).read() for f in os.listdir(folder)}
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 Jane Roe\n\n{text}") for name, text in texts.items()]
+    files += [(f"{name}/x.py", "\n".join(f"# {line}" for line in text.splitlines()) + "\n\nimport os\nprint(os.name)\n" * 50) for name, text in licences.HEADERS.items()]
+    got = {r.path: (r.licence, r.found_in) for r in licences.licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {path: (path.split("/")[0], path) for path, _ in files}
+
+
 def test_benchmark_items_are_found_reworded(spark, docs, rows, nothing):
     item = " ".join(rows[12][1].split()[:30])
     reworded = item.split()
