@@ -246,6 +246,13 @@ def test_licence_texts_and_headers_are_recognised(spark):
     assert got == {path: (path.split("/")[0], path) for path, _ in files}
 
 
+def test_a_licence_line_matches_alike_in_a_large_corpus(spark):
+    """Made-up authors, each with a line of their own."""
+    files = [(str(i), f"Released under the MIT License by Jane Roe{i}") for i in range(3000)]
+    found = [licences.licences(spark.createDataFrame(f, "path string, text string")).where("path = '0'").first() for f in (files[:1], files)]
+    assert found[0].licence == found[1].licence == "MIT" and abs(found[0].cosine - found[1].cosine) < 1e-9
+
+
 def test_benchmark_items_are_found_reworded(spark, docs, rows, nothing):
     item = " ".join(rows[12][1].split()[:30])
     reworded = item.split()
