@@ -213,6 +213,18 @@ def test_language_models_tell_languages_apart(spark, nothing):
     assert langid.train(nothing) is None
 
 
+def test_rare_languages_have_their_own_limit(spark, monkeypatch):
+    """Two invented languages; the rare one has letters in random order, which are harder to predict."""
+    monkeypatch.setattr(langid, "CALIBRATION_TEXTS", 20)
+    rng = random.Random(6)
+    data = [(" ".join(rng.choice(["tala", "mira", "sola", "lima"]) for _ in range(20)), "xx") for _ in range(3000)]
+    data += [("".join(rng.choice("bcdfghjkpq") for _ in range(2000)), "yy") for _ in range(8)]
+    df = spark.createDataFrame(data, "text string, lang string")
+    model = langid.train(df)
+    got = df.where("lang = 'yy'").select(langid.language_of(model, F.col("text")).alias("l")).select("l.*").toPandas()
+    assert (got["lang_pred"] == "yy").all() and not got["rejected"].any()
+
+
 def test_importance_sample_prefers_the_target(spark):
     data = [(i, ("good fine words here " if i % 2 else "bad spam spam junk ") * 20) for i in range(200)] + [(200, None)]
     df = spark.createDataFrame(data, "doc_id long, text string")
