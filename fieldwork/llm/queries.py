@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import decontamination, jaccardjoin, langid, mixing, neighbours, personal, repeats, sampling, tokenfiles
+from fieldwork.llm import (
+    decontamination,
+    fillinmiddle,
+    jaccardjoin,
+    langid,
+    mixing,
+    neighbours,
+    personal,
+    repeats,
+    sampling,
+    simhash,
+    tokenfiles,
+)
 from fieldwork.llm.storage import fresh_path
 
 
@@ -85,3 +97,23 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark items, with the items."""
     return decontamination.benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle training text: its cuts, and digests of the text and of what it restores to."""
+    made = fillinmiddle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fillinmiddle.restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def fingerprint_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document in hexadecimal, and its class of close fingerprints."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
