@@ -1,46 +1,23 @@
-"""Raster operators: decode blocks to cells, warp to Web Mercator, mask, pyramid and tile.
+"""Raster operators on cells and outlines: decode blocks, count classes, find what lies near an area.
 
-Data model:
-
-- ``blocks``: 256 × 256 (smaller at the right and bottom edges) row-major arrays of class
-  codes per ``(scene_id, block_col, block_row)``; a repeated block is used once and the
-  scene's ``nodata`` code means absent.
-- cells: one row per present cell, ``scene_id, px, py, value`` (global pixel position at a
-  zoom for warped cells).
-- tiles: ``scene_id, zoom, tile_x, tile_y, cells`` with 65536 row-major entries, null where
-  absent.
-
-Scale notes:
-
-- Warping runs block by block with no join: both supported source systems relate to Web
-  Mercator separably (x depends on longitude only, y on latitude only), so each block works
-  out which target rows and columns take their value from it, and explodes exactly those
-  target cells, reading the value from its own array. Every target cell maps to one source
-  cell, hence to one block, so no cell is made twice.
-- Masking prunes before warping: blocks are paired with the areas whose bounding boxes they
-  overlap by an equi-join on a coarse degree grid (each pair kept once, in the grid cell of
-  its overlap's lower-left corner), and only target cells inside the overlapping areas'
-  bounds are generated, then tested against the rings.
-- Pyramid levels are partial aggregates by parent cell; the base level is checkpointed so
-  coarser levels never recompute the warp.
+``blocks`` holds 256 × 256 (smaller at the right and bottom edges) row-major arrays of class codes per
+``(scene_id, block_col, block_row)``. A repeated block is used once, and the scene's ``nodata`` code means
+absent. Warping, masking, zoom levels and tiles work on whole arrays and are in
+:mod:`fieldwork.operators.tiles`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions import geo
-from fieldwork.session import cut_lineage
 
 BLOCK = 256
 BASE_ZOOM = 13
 GRID_DEGREES = 0.25  # cell size of the grid that pairs blocks with areas of interest
-BLOCK_KEY = ["scene_id", "block_col", "block_row"]
-RESAMPLING = ("nearest", "mode", "mean")
 
 
 # Blocks and source cells -----------------------------------------------------------------
@@ -48,7 +25,7 @@ RESAMPLING = ("nearest", "mode", "mean")
 
 def scene_blocks(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
     """Blocks with a repeated block used once, joined to their scene's grid description."""
-    uniq = blocks.dropDuplicates(BLOCK_KEY)
+    uniq = blocks.dropDuplicates(["scene_id", "block_col", "block_row"])
     grid = scenes.select(
         "scene_id", "crs", "origin_x", "origin_y", "cell_width", "cell_height", "cols", "rows", "nodata"
     )
@@ -101,23 +78,6 @@ def scene_footprints(scenes: DataFrame) -> DataFrame:
     )
 
 
-def _block_bounds() -> list[Column]:
-    """Longitude and latitude bounds of a block row of :func:`scene_blocks`."""
-    crs = F.col("crs")
-    c0 = F.lit(BLOCK) * F.col("block_col")
-    r0 = F.lit(BLOCK) * F.col("block_row")
-    x0 = F.col("origin_x") + c0 * F.col("cell_width")
-    x1 = F.col("origin_x") + (c0 + F.col("width")) * F.col("cell_width")
-    y_top = F.col("origin_y") - r0 * F.col("cell_height")
-    y_bot = F.col("origin_y") - (r0 + F.col("height")) * F.col("cell_height")
-    return [
-        geo.from_crs_lon(x0, crs).alias("min_x"),
-        geo.from_crs_lat(y_bot, crs).alias("min_y"),
-        geo.from_crs_lon(x1, crs).alias("max_x"),
-        geo.from_crs_lat(y_top, crs).alias("max_y"),
-    ]
-
-
 # Areas of interest -----------------------------------------------------------------------
 
 
@@ -175,22 +135,6 @@ def bbox_pairs(left: DataFrame, right: DataFrame, cell: float = GRID_DEGREES) ->
     return j.where(overlap & home).drop("gx", "gy", "r_min_x", "r_min_y", "r_max_x", "r_max_y")
 
 
-def blocks_with_areas(sb: DataFrame, areas: DataFrame, cell: float = GRID_DEGREES) -> DataFrame:
-    """Blocks that overlap at least one area, each with ``_areas``: the overlapping rings and bounds.
-
-    Only block keys and bounds take part in the spatial join; the grouped area lists are
-    small and joined back to the blocks by key.
-    """
-    keys = sb.select(*BLOCK_KEY, *_block_bounds())
-    a = areas.select("aoi_id", F.struct("aoi_id", "ring", "min_x", "min_y", "max_x", "max_y").alias("area"))
-    pairs = bbox_pairs(keys, a.select("aoi_id", "area", "area.min_x", "area.min_y", "area.max_x", "area.max_y"), cell)
-    grouped = pairs.groupBy(*BLOCK_KEY).agg(F.collect_list("area").alias("_areas"))
-    return sb.join(grouped, BLOCK_KEY)
-
-
-# Warping -----------------------------------------------------------------------------------
-
-
 def default_zoom(scenes: DataFrame, tile_size: int = geo.TILE_SIZE) -> int:
     """Smallest zoom whose cells are no wider than the finest source cell, in Web Mercator metres."""
     width_m = F.when(F.col("crs") == geo.WEB_MERCATOR, F.col("cell_width")).otherwise(
@@ -199,262 +143,3 @@ def default_zoom(scenes: DataFrame, tile_size: int = geo.TILE_SIZE) -> int:
     finest = scenes.agg(F.min(width_m)).first()[0]
     world = 2 * math.pi * geo.EARTH_RADIUS
     return max(0, math.ceil(math.log2(world / (tile_size * finest)) - 1e-9))
-
-
-def _index_axis(lo: Column, hi: Column, centre, to_source, start: Column, size: Column, limit: Column) -> Column:
-    """Target indices in ``lo..hi`` whose source index falls in ``[start, start + size)`` and
-    below ``limit``, as ``array<struct<t, c, s>>``: target index, centre coordinate of the
-    target cell on this axis, and source index. Empty when ``lo > hi``."""
-    pairs = F.transform(
-        F.sequence(lo, F.greatest(lo, hi)),
-        lambda t: F.struct(t.alias("t"), centre(t).alias("c")),
-    )
-    pairs = F.transform(pairs, lambda p: F.struct(p["t"].alias("t"), p["c"].alias("c"), to_source(p["c"]).alias("s")))
-    return F.filter(pairs, lambda p: (lo <= hi) & (p["s"] >= start) & (p["s"] < start + size) & (p["s"] < limit))
-
-
-def warp(sb: DataFrame, zoom: int = BASE_ZOOM, areas: bool = False) -> DataFrame:
-    """Nearest-neighbour warp of scene blocks to Web Mercator cells at ``zoom``.
-
-    A target cell takes the value of the source cell holding its centre, looked up from
-    target to source so that no hole appears. With ``areas=True`` the rows carry ``_areas``
-    (from :func:`blocks_with_areas`): only cells within the union of the areas' bounds are
-    generated, and a cell is kept when its centre is inside or on any of the rings.
-    Returns ``scene_id, px, py, value``.
-    """
-    w = geo.world_cells(zoom)
-    crs = F.col("crs")
-    b = [c.alias(n) for c, n in zip(_block_bounds(), ["_lon0", "_lat0", "_lon1", "_lat1"])]
-    df = sb.select("*", *b)
-    x_lo = F.greatest(F.lit(0), geo.lon_column(F.col("_lon0"), w) - 1)
-    x_hi = F.least(F.lit(w - 1), geo.lon_column(F.col("_lon1"), w) + 1)
-    y_lo = F.greatest(F.lit(0), geo.lat_row(F.col("_lat1"), w) - 1)
-    y_hi = F.least(F.lit(w - 1), geo.lat_row(F.col("_lat0"), w) + 1)
-    if areas:
-        area_lon0 = F.array_min(F.transform("_areas", lambda a: a["min_x"]))
-        area_lon1 = F.array_max(F.transform("_areas", lambda a: a["max_x"]))
-        area_lat0 = F.array_min(F.transform("_areas", lambda a: a["min_y"]))
-        area_lat1 = F.array_max(F.transform("_areas", lambda a: a["max_y"]))
-        x_lo = F.greatest(x_lo, geo.lon_column(area_lon0, w) - 1)
-        x_hi = F.least(x_hi, geo.lon_column(area_lon1, w) + 1)
-        y_lo = F.greatest(y_lo, geo.lat_row(area_lat1, w) - 1)
-        y_hi = F.least(y_hi, geo.lat_row(area_lat0, w) + 1)
-
-    def src_col(lon: Column) -> Column:
-        return F.floor((geo.to_crs_x(lon, crs) - F.col("origin_x")) / F.col("cell_width"))
-
-    def src_row(lat: Column) -> Column:
-        return F.floor((F.col("origin_y") - geo.to_crs_y(lat, crs)) / F.col("cell_height"))
-
-    c0 = F.lit(BLOCK) * F.col("block_col")
-    r0 = F.lit(BLOCK) * F.col("block_row")
-    xs = _index_axis(x_lo, x_hi, lambda t: geo.cell_lon(t, w), src_col, c0, F.col("width"), F.col("cols"))
-    ys = _index_axis(y_lo, y_hi, lambda t: geo.cell_lat(t, w), src_row, r0, F.col("height"), F.col("rows"))
-    axes = df.select("*", xs.alias("_xs"), ys.alias("_ys"))
-    # Values are looked up while the block's array is still one value per row; only the small
-    # per-row lists are exploded, so the cell array is never copied into output rows.
-    grid = F.transform(
-        "_ys",
-        lambda y: F.struct(
-            y["t"].alias("py"),
-            y["c"].alias("lat"),
-            F.filter(
-                F.transform(
-                    "_xs",
-                    lambda x: F.struct(
-                        x["t"].alias("px"),
-                        x["c"].alias("lon"),
-                        F.element_at("cells", ((y["s"] - r0) * F.col("width") + (x["s"] - c0) + 1).cast("int")).alias("v"),
-                    ),
-                ),
-                lambda e: _present(e["v"]),
-            ).alias("xs"),
-        ),
-    )
-    extra = ["_areas"] if areas else []
-    rows = axes.select("scene_id", *extra, F.explode(grid).alias("r"))
-    out = rows.select(
-        "scene_id", *extra, F.col("r.py").cast("bigint").alias("py"), F.col("r.lat").alias("lat"), F.explode("r.xs").alias("e")
-    ).select(
-        "scene_id", *extra, F.col("e.px").cast("bigint").alias("px"), "py", F.col("e.lon").alias("lon"), "lat", F.col("e.v").alias("v")
-    )
-    if areas:
-        # Cell centres come from the axis arrays, computed once per row and column.
-        lon, lat = F.col("lon"), F.col("lat")
-        out = out.where(
-            F.exists(
-                "_areas",
-                lambda a: (lon >= a["min_x"])
-                & (lon <= a["max_x"])
-                & (lat >= a["min_y"])
-                & (lat <= a["max_y"])
-                & geo.point_in_ring(lon, lat, a["ring"]),
-            )
-        )
-    return out.select("scene_id", "px", "py", F.col("v").cast("double").alias("value"))
-
-
-def reproject(sb: DataFrame, zoom: int = BASE_ZOOM) -> DataFrame:
-    """All warped cells of the scenes at ``zoom``."""
-    return warp(sb, zoom)
-
-
-def mask(sb: DataFrame, aois: DataFrame, zoom: int = BASE_ZOOM, cell: float = GRID_DEGREES) -> DataFrame:
-    """Warped cells at ``zoom`` whose centre lies inside or on any area ring (their union)."""
-    return warp(blocks_with_areas(sb, aoi_bounds(aois), cell), zoom, areas=True)
-
-
-# Areas and source cells --------------------------------------------------------------------
-
-
-def area_class_counts(sb: DataFrame, aois: DataFrame, cell: float = GRID_DEGREES) -> DataFrame:
-    """Present source cells per area, scene and class whose centre is inside or on the ring.
-
-    A cell inside two areas counts in both. Each ``(block, area)`` pair generates only the
-    block's cells within the area's bounds.
-    """
-    keys = sb.select(*BLOCK_KEY, *_block_bounds())
-    pairs = bbox_pairs(keys, aoi_bounds(aois).select("aoi_id", "ring", "min_x", "min_y", "max_x", "max_y"), cell)
-    a = aoi_bounds(aois).select("aoi_id", "min_x", "min_y", "max_x", "max_y")
-    pairs = pairs.select(*BLOCK_KEY, "aoi_id", "ring").join(a, "aoi_id")
-    j = sb.join(pairs, BLOCK_KEY)
-    crs = F.col("crs")
-    c0 = F.lit(BLOCK) * F.col("block_col")
-    r0 = F.lit(BLOCK) * F.col("block_row")
-    # Source columns and rows spanned by the area's bounds, clipped to the block.
-    cx0 = F.floor((geo.to_crs_x(F.col("min_x"), crs) - F.col("origin_x")) / F.col("cell_width")) - 1
-    cx1 = F.floor((geo.to_crs_x(F.col("max_x"), crs) - F.col("origin_x")) / F.col("cell_width")) + 1
-    ry0 = F.floor((F.col("origin_y") - geo.to_crs_y(F.col("max_y"), crs)) / F.col("cell_height")) - 1
-    ry1 = F.floor((F.col("origin_y") - geo.to_crs_y(F.col("min_y"), crs)) / F.col("cell_height")) + 1
-    x_lo, x_hi = F.greatest(cx0, c0, F.lit(0)), F.least(cx1, c0 + F.col("width") - 1, F.col("cols") - 1)
-    y_lo, y_hi = F.greatest(ry0, r0, F.lit(0)), F.least(ry1, r0 + F.col("height") - 1, F.col("rows") - 1)
-    ok = (x_lo <= x_hi) & (y_lo <= y_hi)
-    # Values are looked up per row of the window before exploding, so the block's array is
-    # never copied into the output rows.
-    grid = F.transform(
-        F.sequence(y_lo, y_hi),
-        lambda py: F.struct(
-            py.alias("py"),
-            F.filter(
-                F.transform(
-                    F.sequence(x_lo, x_hi),
-                    lambda px: F.struct(
-                        px.alias("px"),
-                        F.element_at("cells", ((py - r0) * F.col("width") + (px - c0) + 1).cast("int")).alias("v"),
-                    ),
-                ),
-                lambda e: _present(e["v"]),
-            ).alias("xs"),
-        ),
-    )
-    rows = j.where(ok).select(
-        "aoi_id", "scene_id", "ring", "crs", "origin_x", "origin_y", "cell_width", "cell_height", F.explode(grid).alias("r")
-    )
-    cells = rows.select(
-        "aoi_id", "scene_id", "ring", "crs", "origin_x", "origin_y", "cell_width", "cell_height",
-        F.col("r.py").alias("py"), F.explode("r.xs").alias("e"),
-    ).select("*", F.col("e.px").alias("px"), F.col("e.v").alias("v"))
-    lon = geo.from_crs_lon(F.col("origin_x") + (F.col("px") + 0.5) * F.col("cell_width"), crs)
-    lat = geo.from_crs_lat(F.col("origin_y") - (F.col("py") + 0.5) * F.col("cell_height"), crs)
-    vals = cells.select("aoi_id", "scene_id", "ring", "v", lon.alias("lon"), lat.alias("lat"))
-    inside = vals.where(geo.point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")))
-    return inside.groupBy("aoi_id", "scene_id", F.col("v").cast("int").alias("value")).agg(
-        F.count(F.lit(1)).alias("cells")
-    )
-
-
-# Pyramid and tiles -------------------------------------------------------------------------
-
-
-def parent_level(cells: DataFrame, resample: str = "nearest") -> DataFrame:
-    """One zoom level up: parent ``(px div 2, py div 2)`` of the present children.
-
-    ``nearest`` takes the first present child in ``(py, px)`` order, ``mode`` the most common
-    value (the smallest on a tie) and ``mean`` the mean. All are partial aggregates.
-    """
-    parent = [F.col("scene_id"), F.floor(F.col("px") / 2).cast("bigint").alias("px"), F.floor(F.col("py") / 2).cast("bigint").alias("py")]
-    if resample == "nearest":
-        order = F.pmod(F.col("py"), F.lit(2)) * 2 + F.pmod(F.col("px"), F.lit(2))
-        agg = F.min_by("value", order)
-    elif resample == "mode":
-        agg = F.mode("value", True)
-    elif resample == "mean":
-        agg = F.avg("value")
-    else:
-        raise ValueError(f"unknown resampling {resample!r}; use one of {RESAMPLING}")
-    return cells.groupBy(*parent).agg(agg.cast("double").alias("value"))
-
-
-def pyramid(
-    base: DataFrame, base_zoom: int = BASE_ZOOM, min_zoom: int = 0, resample: str = "nearest", checkpoint_every: int = 4
-) -> DataFrame:
-    """Zoom levels ``base_zoom`` down to ``min_zoom``: ``scene_id, zoom, px, py, value``.
-
-    Each level is built from the one below it. The base and every ``checkpoint_every``-th
-    level are checkpointed, so a level never recomputes a long chain of earlier levels.
-    """
-    level = cut_lineage(base.select("scene_id", "px", "py", "value"))
-    levels = [level.withColumn("zoom", F.lit(base_zoom))]
-    for z in range(base_zoom - 1, min_zoom - 1, -1):
-        level = parent_level(level, resample)
-        if checkpoint_every and (base_zoom - z) % checkpoint_every == 0:
-            level = cut_lineage(level)
-        levels.append(level.withColumn("zoom", F.lit(z)))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("scene_id", F.col("zoom").cast("int").alias("zoom"), "px", "py", "value")
-
-
-_NO_ENTRY = 0xFFFFFFFF  # low 32 bits of a filler key: no cell at this position
-
-
-def tile_layout(cells: DataFrame, tile_size: int = geo.TILE_SIZE, keys: Sequence[str] = ("scene_id", "zoom")) -> DataFrame:
-    """Cut cells into ``tile_size`` squares: one row per tile with a present cell.
-
-    ``cells`` holds ``keys``, ``px``, ``py`` and ``value``, one row per position. Each tile's
-    entries are collected (at most ``tile_size²``, a bounded group). To lay them out densely
-    without a scatter primitive, every entry becomes one ``long`` key
-    ``position << 32 | entry number``, each position without an entry (a built-in set
-    difference) gets a filler key ``position << 32 | 0xFFFFFFFF``, and the keys are sorted as
-    primitives: key ``k`` of the sorted array then names the entry at position ``k``, or none.
-    The array is emitted through a one-row generator so that filters later inferred on it
-    (for example by an explode) are not pushed below it with the sort inlined.
-    """
-    n = tile_size * tile_size
-    keys = list(keys)
-    t = cells.select(
-        *keys,
-        F.floor(F.col("px") / tile_size).cast("bigint").alias("tile_x"),
-        F.floor(F.col("py") / tile_size).cast("bigint").alias("tile_y"),
-        F.struct(
-            (F.pmod(F.col("py"), F.lit(tile_size)) * tile_size + F.pmod(F.col("px"), F.lit(tile_size))).cast("long").alias("i"),
-            F.col("value").cast("double").alias("v"),
-        ).alias("e"),
-    )
-    g = t.groupBy(*keys, "tile_x", "tile_y").agg(F.collect_list("e").alias("_e"))
-    none = F.lit(_NO_ENTRY).cast("long")
-    positions = F.transform("_e", lambda e: e["i"])
-    missing = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")), positions)
-    entry_keys = F.transform("_e", lambda e, j: F.shiftleft(e["i"], 32).bitwiseOR(j.cast("long")))
-    filler_keys = F.transform(missing, lambda i: F.shiftleft(i, 32).bitwiseOR(none))
-    ordered = F.sort_array(F.concat(entry_keys, filler_keys))
-
-    def value(k: Column) -> Column:
-        return F.when(k.bitwiseAND(none) != none, F.element_at(F.col("_e"), (k.bitwiseAND(none) + 1).cast("int"))["v"])
-
-    dense = F.array(F.struct(F.transform(ordered, value).alias("cells")))
-    return g.select(*keys, "tile_x", "tile_y", F.inline(dense))
-
-
-def tiles_to_cells(tiles: DataFrame, tile_size: int = geo.TILE_SIZE, keys: Sequence[str] = ("scene_id",)) -> DataFrame:
-    """Expand tiles back into one row per non-null entry: ``keys, px, py, value``."""
-    e = tiles.select(*keys, "tile_x", "tile_y", F.posexplode("cells").alias("i", "value")).where(
-        F.col("value").isNotNull()
-    )
-    return e.select(
-        *keys,
-        (F.col("tile_x") * tile_size + F.pmod(F.col("i"), F.lit(tile_size))).cast("bigint").alias("px"),
-        (F.col("tile_y") * tile_size + F.floor(F.col("i") / tile_size)).cast("bigint").alias("py"),
-        "value",
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,19 @@ from pyspark.sql import functions as F
 TILES = "scene_id long, tile_x long, tile_y long, cells array<double>, layer_name string, zoom int"
 
 
-def write_tiles(tiles: DataFrame, path: str) -> None:
-    """Store tiles under ``path/layer_name=<layer>/zoom=<z>/``.
+def write_tiles(tiles: DataFrame, path: str, layers: DataFrame, zooms: Iterable[int]) -> None:
+    """Store tiles under ``path/layer_name=<layer>/zoom=<z>/``, replacing ``layers(layer_name)`` at all ``zooms``.
 
-    Dynamic partition overwrite replaces only the ``(layer, zoom)`` partitions being written,
-    so rerunning a layer after a stop replaces its tiles instead of duplicating them, and other
-    layers stay as they are. The tiles keep the partitioning of the job that built them (hashed
-    by tile), so no single task writes a whole zoom level; within each task rows are sorted by
-    partition and tile key.
+    Dynamic partition overwrite replaces the ``(layer, zoom)`` partitions that are written, so rerunning a
+    layer after a stop replaces its tiles instead of duplicating them, and other layers stay as they are.
+    Every level also gets a row without a tile, so that one which has lost all its tiles is replaced too.
+    The tiles keep the partitioning of the job that built them (hashed by tile), so no single task writes
+    a whole zoom level; within each task rows are sorted by partition and tile key.
     """
+    levels = layers.select("layer_name", F.explode(F.array(*map(F.lit, zooms))).alias("zoom"))
     (
-        tiles.sortWithinPartitions("layer_name", "zoom", "tile_y", "tile_x")
+        tiles.unionByName(levels, allowMissingColumns=True)
+        .sortWithinPartitions("layer_name", "zoom", "tile_y", "tile_x")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("layer_name", "zoom")
@@ -29,7 +33,7 @@ def write_tiles(tiles: DataFrame, path: str) -> None:
 
 def read_tiles(spark: SparkSession, path: str, layer: str | None = None, zoom: int | None = None) -> DataFrame:
     """Read stored tiles; ``layer`` and ``zoom`` become partition filters that skip other folders."""
-    df = spark.read.schema(TILES).parquet(path)  # else a layer named 007 would come back as 7
+    df = spark.read.schema(TILES).parquet(path).where("tile_x IS NOT NULL")  # a schema, else a layer 007 would be 7
     if layer is not None:
         df = df.where(F.col("layer_name") == layer)
     if zoom is not None:

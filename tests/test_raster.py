@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.functions import geo
 from fieldwork.operators import raster as rs
+from fieldwork.operators import tiles as ts
 from fieldwork.plans import raster as plans
 from fieldwork.sources.tables import read_table
+from fieldwork.sources.tiles import read_tiles, write_tiles
 
 
 def test_web_mercator_corner(spark):
@@ -50,24 +53,25 @@ def test_point_in_star_polygon(spark):
 
 
 @pytest.mark.parametrize("resample,want", [("nearest", 41.0), ("mode", 81.0), ("mean", 67.666667)])
-def test_pyramid_parent(spark, resample, want):
+def test_pyramid_parent(resample, want):
     # Children: top row 41, 81; bottom row 81 and an absent cell.
-    cells = spark.createDataFrame([(1, 0, 0, 41.0), (1, 1, 0, 81.0), (1, 0, 1, 81.0)], "scene_id long, px long, py long, value double")
-    parent = rs.parent_level(cells, resample).first()
-    assert (parent.px, parent.py) == (0, 0) and parent.value == pytest.approx(want)
+    assert ts.halved(np.array([[41.0, 81.0], [81.0, np.nan]]), resample) == pytest.approx(np.array([[want]]))
 
 
 def test_tiles_round_trip(spark):
-    cells = spark.createDataFrame(
-        [(1, 13, 0, 0, 1.0), (1, 13, 255, 255, 2.0), (1, 13, 256, 3, 3.0), (2, 13, 5, 600, 4.0)],
-        "scene_id long, zoom int, px long, py long, value double",
-    )
-    tiles = rs.tile_layout(cells).collect()
-    assert len(tiles) == 3 and all(len(t.cells) == 65536 for t in tiles)
-    t0 = next(t for t in tiles if t.scene_id == 1 and t.tile_x == 0)
+    def piece(scene, tile_x, tile_y, x, y, value):
+        return (scene, 13, tile_x, tile_y, x, y, 1, [value])
+
+    pieces = [piece(1, 0, 0, 0, 0, 1.0), piece(1, 0, 0, 255, 255, 2.0), piece(1, 1, 0, 0, 3, 3.0), piece(2, 0, 2, 5, 88, 4.0)]
+    schema = "scene_id long, zoom int, tile_x long, tile_y long, x int, y int, width int, cells array<double>"
+    keys = ["scene_id", "zoom"]
+    tiles = ts.assemble(spark.createDataFrame(pieces + pieces[:1], schema), keys)
+    found = tiles.collect()
+    assert len(found) == 3 and all(len(t.cells) == 65536 for t in found)
+    t0 = next(t for t in found if t.scene_id == 1 and t.tile_x == 0)
     assert t0.cells[0] == 1.0 and t0.cells[65535] == 2.0 and sum(v is not None for v in t0.cells) == 2
-    back = rs.tiles_to_cells(rs.tile_layout(cells), keys=("scene_id", "zoom"))
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in cells.collect())
+    back = sorted(tuple(r) for r in ts.tiles_to_cells(tiles, keys).collect())
+    assert back == [(1, 13, 0, 0, 1.0), (1, 13, 255, 255, 2.0), (1, 13, 256, 3, 3.0), (2, 13, 5, 600, 4.0)]
 
 
 def test_cells_laws(spark, small):
@@ -86,14 +90,16 @@ def test_repeated_blocks_do_not_change_cells(spark, small):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
-def test_warp_values_occur_in_source_and_mask_is_idempotent(spark, small):
+def test_warp_values_occur_in_source_and_masked_cells_lie_in_areas(spark, small):
     warped = plans.reproject_web_mercator(spark, small)
     src = plans.raster_cells(spark, small)
     assert warped.select("scene_id", "value").distinct().exceptAll(src.select("scene_id", "value").distinct()).count() == 0
     masked = plans.mask_to_areas(spark, small)
     assert masked.exceptAll(warped).count() == 0
-    twice = masked.join(rs.mask(rs.scene_blocks(read_table(spark, small, "raster_blocks"), read_table(spark, small, "raster_scenes")), read_table(spark, small, "aoi_shapes")), ["scene_id", "px", "py", "value"], "left_semi")
-    assert twice.count() == masked.count()
+    inside = masked.select(geo.cell_lon(F.col("px"), geo.world_cells(13)).alias("lon"), geo.cell_lat(F.col("py"), geo.world_cells(13)).alias("lat"))
+    rings = read_table(spark, small, "aoi_shapes").select("ring")
+    in_any = inside.join(F.broadcast(rings), geo.point_in_ring(F.col("lon"), F.col("lat"), F.col("ring")), "left_semi")
+    assert in_any.count() == masked.count() > 0
 
 
 def test_default_zoom_is_13_for_30_metre_cells(spark, small):
@@ -111,22 +117,27 @@ def test_pyramid_job_reruns_replace_tiles(spark, small, scratch):
     a = plans.raster_pyramid_job(spark, small, out_dir=scratch).count()
     b = plans.raster_pyramid_job(spark, small, out_dir=scratch).count()
     assert a == b > 0
-    z0 = spark.read.parquet(f"{scratch}/tiles").where("zoom = 0")
+    z0 = read_tiles(spark, f"{scratch}/tiles", zoom=0)
     assert z0.select("layer_name").distinct().count() == z0.count()
 
 
-def test_plans_stay_in_the_jvm(spark, small):
-    for q in (plans.mask_to_areas, plans.tile_layout, plans.aoi_class_counts):
+def test_only_pieces_of_tiles_are_shuffled(spark, small):
+    for q in (plans.mask_to_areas, plans.tile_layout, plans.reproject_web_mercator):
         plan = q(spark, small)._jdf.queryExecution().executedPlan().toString()
-        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert len(shuffles) == 1 and "tile_x" in shuffles[0] and "px" not in shuffles[0]
+        assert "CartesianProduct" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_stored_layers_keep_their_names_and_inputs_apart(spark, scratch):
     """A layer named 007 comes back as text, and reading one layer and zoom skips other folders."""
-    from fieldwork.sources.tiles import read_tiles, write_tiles
-
     rows = [(1, 0, 0, [1.0], "007", 3), (1, 1, 0, [2.0], "007", 4), (2, 0, 0, [3.0], "land", 3)]
-    write_tiles(spark.createDataFrame(rows, "scene_id long, tile_x long, tile_y long, cells array<double>, layer_name string, zoom int"), scratch)
+    tiles = spark.createDataFrame(rows, "scene_id long, tile_x long, tile_y long, cells array<double>, layer_name string, zoom int")
+    layers = tiles.select("layer_name").distinct()
+    write_tiles(tiles, scratch, layers, [3, 4])
     got = read_tiles(spark, scratch, "007", 3)
     assert [tuple(r) for r in got.collect()] == [rows[0]]
+    write_tiles(tiles.where("zoom = 3"), scratch, layers.where("layer_name = '007'"), [3, 4])  # its level 4 is now empty
+    left = read_tiles(spark, scratch).select("layer_name", "zoom").collect()
+    assert sorted(tuple(r) for r in left) == [("007", 3), ("land", 3)]
     assert "PartitionFilters: [isnotnull(layer_name" in got._jdf.queryExecution().toString()
