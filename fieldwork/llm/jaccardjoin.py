@@ -1,7 +1,8 @@
 """Near-duplicate classes by an exact Jaccard join of word shingles, grouped by prefix.
 
 Two sets that are similar enough share one of their first elements in any order fixed for all
-documents. The order used puts shingles of many documents last. Documents with equal sets are
+documents. The order used goes from rare to common shingles, so that a passage which many documents
+share seldom brings them together. Documents with equal sets are
 joined as one, and those with the same size and first elements (prefix) form a group. Groups meet
 on single prefix elements; a pair of groups that shares too few of them cannot hold similar
 documents. The members of what is left are compared in full.
@@ -25,8 +26,9 @@ from fieldwork.llm.components import components
 from fieldwork.llm.storage import in_small_batches, stored
 from fieldwork.llm.textcodes import gram_codes, mix, text_slices, words_of
 
-#: A shingle of more than this share of documents goes to the end of the order.
-COMMON = 0.002
+#: Shingles are counted in this many places by their first bits. A place takes one byte in every worker.
+PLACES = 1 << 22
+_CHUNKS = 64
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -44,31 +46,42 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
-    """Shingles that many documents have.
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - PLACES.bit_length() + 1)).astype(np.int64)
 
-    One in a share of all documents has that share in some slice of them. Each slice reports its
-    own, which are few for any number of documents.
+
+def _commonness(docs: DataFrame, n: int) -> np.ndarray:
+    """How common the shingles of each place are over all documents, in steps of an eighth of a power of two.
+
+    Tasks count into tables of fixed size, which are added up part by part as they stream in.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(PLACES, np.int32)
         for batch in text_slices(batches):
-            sets = shingle_sets(batch.column(0), n)
-            found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            many = counts >= max(4, COMMON * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(counts[many])], names=["shingle", "n"])
+            for s in shingle_sets(batch.column(0), n):
+                table[_places(s)] += 1
+        for k, part in enumerate(np.split(table, _CHUNKS)):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()])], names=["chunk", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums.setdefault(k, np.zeros(PLACES // _CHUNKS, np.int64))
+                sums[k] += np.frombuffer(counts, np.int32)
+        levels = [np.minimum(8 * np.log2(np.maximum(s, 1)), 255).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], names=["chunk", "levels"])
 
-    total = docs.count()
-    found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return np.sort(found.where(F.col("n") > COMMON * total).select("shingle").toPandas()["shingle"].to_numpy().view(np.uint64))
+    counted = docs.select("text").mapInArrow(count, "chunk int, counts binary")
+    found = counted.repartition("chunk").mapInArrow(add, "chunk int, levels binary").orderBy("chunk").collect()
+    return np.frombuffer(b"".join(r.levels for r in found), np.uint8) if found else np.zeros(PLACES, np.uint8)
 
 
 def _prefix(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """The first elements of a set: enough that any similar set has one of them among its own."""
-    if len(common) and len(shingles):
-        late = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
-        shingles = np.concatenate([shingles[~late], shingles[late]])
-    return shingles[: len(shingles) - (percent * len(shingles) + 99) // 100 + 1]
+    order = np.argsort(common[_places(shingles)], kind="stable")
+    return shingles[order[: len(shingles) - (percent * len(shingles) + 99) // 100 + 1]]
 
 
 def _head(size: int, prefix: np.ndarray) -> np.uint64:
@@ -148,7 +161,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     Ids are expected to be unique: rows that share one are compared as if each had the text of any.
     """
     docs = in_small_batches(docs.select("doc_id", "text"))
-    common = _common_shingles(docs, n)
+    common = _commonness(docs, n)
     described = stored(_described(docs, common, n, percent), "described")
     filled = described.where("size > 0")
     equal = stored(filled.groupBy("size", "code").agg(F.min("doc_id").alias("doc"), F.min("head").alias("head")), "equal")
@@ -177,7 +190,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     spread = placed.groupBy("element").agg(F.mode("label").alias("main"))
     rest = placed.join(spread, "element").where("NOT label <=> main OR label IS NULL")
     rest = rest.select("element", "main", *[F.col(c).alias(f"{c}_a") for c in ("group", "size", "label")])
-    met = rest.join(placed, "element").where("group <> group_a AND coalesce(label <> label_a, true) AND (coalesce(label = main, false) OR group_a < group)")
+    alike = f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)"
+    apart = "coalesce(label <> label_a, true) AND (coalesce(label = main, false) OR group_a < group)"
+    met = rest.join(placed, "element").where(f"group <> group_a AND {alike} AND {apart}")
     ordered = [F.least("group_a", "group").alias("a"), F.greatest("group_a", "group").alias("b")]
     met = met.groupBy(*ordered).agg(F.count("*").alias("n"), F.min(F.struct("size_a", "size")).alias("s"))
     pairs = met.where(F.col("n") >= _enough_shared(F.col("s.size_a"), F.col("s.size"), percent)).select("a", "b")

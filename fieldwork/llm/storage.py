@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.session import shared_dir
 
+T = TypeVar("T")
 
 BATCH_BYTES = 8 << 20
 
+_KEPT: dict[str, object] = {}
+_SCRATCH: list[str] = []
+
 
 def in_small_batches(df: DataFrame) -> DataFrame:
     """``df`` itself, after its session is told to hand rows to Python a few MB at a time.
@@ -22,11 +31,43 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def kept(key: str, make: Callable[[], T]) -> T:
+    """An object that a Python worker keeps from task to task, until it calls :func:`free_memory`."""
+    if key not in _KEPT:
+        free_memory()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
+def free_memory() -> None:
+    """Give back what earlier tasks left in this Python worker, which Spark uses again for other stages."""
+    _KEPT.clear()
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):  # only the GNU C library has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the session's shared folder; no two calls share one."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside the block when it ends.
+
+    Whatever is to outlast it has to be written inside, since lazy results may still read those tables.
+    """
+    before = len(_SCRATCH)
+    try:
+        yield
+    finally:
+        for path in _SCRATCH[before:]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        del _SCRATCH[before:]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet and read it back.
 
@@ -34,6 +75,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     several branches of a plan must see the same ones.
     """
     path = fresh_path(df.sparkSession, name)
+    _SCRATCH.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

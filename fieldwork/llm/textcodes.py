@@ -55,8 +55,8 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at - at[0], raw
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few MB of text each (one row at least), with null texts empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text each (one row at least), with null texts empty."""
     for batch in batches:
         k = batch.schema.get_field_index(column)
         if batch.column(k).null_count:
@@ -64,7 +64,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         at, _ = _buffers(batch.column(k))
         a = 0
         while a < len(batch):
-            b = max(a + 1, int(np.searchsorted(at, at[a] + SLICE_BYTES, side="right")) - 1)
+            b = max(a + 1, int(np.searchsorted(at, at[a] + size, side="right")) - 1)
             yield batch.slice(a, b - a)
             a = b
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import in_small_batches
+from fieldwork.llm.storage import in_small_batches, kept
 
 #: Words that a task's tokeniser remembers; it starts anew when they are reached.
 REMEMBERED_WORDS = 1_000_000
@@ -76,7 +75,7 @@ class WordEncoder:
             else:
                 self.known.update((w, i.tobytes()) for w, i in zip(plain, self._ids(plain), strict=True))
         rest = [w for w in words if not w.isalpha()]
-        cut = [w[:-1] if len(w) > 1 and w[-1] in ".," and w[-2].isalpha() and w[:-1].isalpha() else None for w in rest]
+        cut = [w[:-1] if len(w) > 1 and w[-1] in ".," and w[:-1].lower().isalpha() else None for w in rest]
         if new := list({c for c in cut if c and c not in self.known}):
             self._learn(new)
         marks = dict(zip(".,", (i.tobytes() for i in self._ids([".", ","])), strict=True))
@@ -96,11 +95,6 @@ class WordEncoder:
         return [self._ids([t])[0].tobytes() if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, split, strict=True)]
 
 
-@cache
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    return WordEncoder(tokenizer_file)
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
     """Encode ``docs(doc_id, text)`` and write ``path`` in ascending document order.
 
@@ -112,7 +106,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], dtype=np.int32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block, start = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder = kept(tokenizer_file, lambda: WordEncoder(tokenizer_file))
+        block, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for a in range(0, len(whole), 500):
                 batch = whole.slice(a, 500)

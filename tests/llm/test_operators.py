@@ -56,18 +56,19 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows, nothing):
+@pytest.mark.parametrize("n,percent", [(5, 80), (4, 85)])
+def test_near_duplicates_match_all_pairs(docs, rows, nothing, n, percent):
     sets = {}
     for i, t, *_ in rows:
         w = WORD.findall((t or "").lower())
-        sets[i] = {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
+        sets[i] = {tuple(w[k : k + n]) for k in range(max(len(w) - n + 1, 1))} if w else set()
     component = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     component[a] = component[b] = min(component[a], component[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccardjoin.near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccardjoin.near_duplicates(docs, n, percent).collect()}
     assert got == {i: (len(s), component[i]) for i, s in sets.items()}
     assert component[2] == component[1] == 0 and component[7] == 6
     assert jaccardjoin.near_duplicates(nothing).count() == 0
