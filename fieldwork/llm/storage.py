@@ -22,11 +22,14 @@ _KEPT: dict[str, object] = {}
 _SCRATCH: list[str] = []
 
 
-def in_small_batches(df: DataFrame) -> DataFrame:
+def in_small_batches(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``df`` itself, after its session is told to hand rows to Python a few MB at a time.
 
-    Texts differ in length by orders of magnitude, so a limit on rows does not bound memory.
+    Texts differ in length by orders of magnitude, so a limit on rows does not bound memory. But Spark
+    applies the limit on bytes to whole-table functions only; column functions need one on ``rows``.
     """
+    if rows:
+        df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df
 

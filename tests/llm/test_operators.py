@@ -149,7 +149,7 @@ def test_token_files_round_trip(spark, docs, rows, scratch):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    odd = [(100, "It's 3.5, isn't it?\x1cYES <|endoftext|> İstanbul…"), (100, "Ein Öl.")]
+    odd = [(100, "It's 3.5, isn't it?\x1cYES <|endoftext|> İstanbul…"), (100, "Ein Öl."), (101, "BİTTİ. BİTTİ, Gİ. İ. iİ, Işık.")]
     both = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
     tokenfiles.write_token_files(both, f"{scratch}/tokens", path)
     got = [tuple(r) for r in tokenfiles.read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()]
