@@ -43,8 +43,13 @@ def kept(key: str, make: Callable[[], T]) -> T:
 
 
 def free_memory() -> None:
-    """Give back what earlier tasks left in this Python worker, which Spark uses again for other stages."""
+    """Drop what earlier tasks left in this Python worker, which Spark uses again for other stages."""
     _KEPT.clear()
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give memory that is free but still held by the allocators back to the system."""
     pa.default_memory_pool().release_unused()
     with suppress(OSError, AttributeError):  # only the GNU C library has it
         ctypes.CDLL(None).malloc_trim(0)

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from fieldwork.llm.storage import free_memory, return_memory
+
 SLICE_BYTES = 4 << 20
 
 _IS_WORD = np.ones(256, dtype=bool)
@@ -57,6 +59,7 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text each (one row at least), with null texts empty."""
+    free_memory()
     for batch in batches:
         k = batch.schema.get_field_index(column)
         if batch.column(k).null_count:
@@ -67,6 +70,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
             b = max(a + 1, int(np.searchsorted(at, at[a] + size, side="right")) - 1)
             yield batch.slice(a, b - a)
             a = b
+    return_memory()
 
 
 def words_of(column: pa.Array, lower: bool = False) -> Words:

@@ -17,10 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import in_small_batches, kept
+from fieldwork.llm.storage import in_small_batches, kept, return_memory
 
 #: Words that a task's tokeniser remembers; it starts anew when they are reached.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 #: Texts with these are encoded whole: special tokens are found before white space is split off,
 #: and Python splits at four control characters that the tokeniser keeps.
@@ -125,6 +125,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     names=["doc_id", "block", "start", "n_tokens", "tokens"],
                 )
                 start += int(offsets[-1])
+        return_memory()
 
     (
         in_small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
