@@ -245,6 +245,22 @@ def top_for_every_item(
     return ranked.select("item_id", "rank", "neighbour_id", "score", "strength")
 
 
+def changed_neighbours(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``item_id, neighbour_id, old_rank, new_rank`` where an item's best neighbours differ between two pair tables.
+
+    Ranks are those of :func:`top_for_every_item` with scores rounded to 6 decimals, so that differences in
+    the last digits of a sum do not count; null where the neighbour is not in that list.
+    """
+
+    def ranked(sims: DataFrame, rank: str) -> DataFrame:
+        good = sims.where(passes(F.col("score"), F.col("strength"), SCORE_THRESHOLD, STRENGTH_THRESHOLD))
+        top = top_for_every_item(good.withColumn("score", F.round("score", 6)), min_score=0.0)
+        return top.select("item_id", "neighbour_id", F.col("rank").alias(rank))
+
+    both = ranked(before, "old_rank").join(ranked(after, "new_rank"), ["item_id", "neighbour_id"], "full")
+    return both.where("NOT old_rank <=> new_rank")
+
+
 def with_titles(df: DataFrame, titles: DataFrame, on: str, title_col: str = "title") -> DataFrame:
     """Left join ``titles`` (``item_id, title``) on column ``on``; missing titles stay null."""
     t = titles.select(F.col("item_id").alias(on), F.col("title").alias(title_col))

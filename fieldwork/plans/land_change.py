@@ -21,6 +21,7 @@ from fieldwork.operators import evaluation as ev
 from fieldwork.operators import features as fx
 from fieldwork.operators import models as md
 from fieldwork.operators import profile as pf
+from fieldwork.operators.holdout import fit_without_each_group
 from fieldwork.session import job_dir
 from fieldwork.sources.tables import read_table
 
@@ -313,7 +314,7 @@ def land_change_model_job(spark: SparkSession, root: str, out_dir: str | None =
 def county_holdout_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """How well the change model carries over to a county it has not seen, leaving out one at a time.
 
-    Fits one model per county on all others and returns ``county, rows, positives, auc`` of the
+    Fits one model per county on all others, all in the same passes over the rows, and returns ``county, rows, positives, auc`` of the
     county's own rows. Rows of a land-cover class that the other counties lack are left out; ``auc``
     is null where either side lacks an outcome. Model rows and scores are stored under ``out_dir``.
     """
@@ -322,21 +323,13 @@ def county_holdout_job(spark: SparkSession, root: str, out_dir: str | None = Non
     distinct = _obs(spark, root).where(reduce(and_, complete)).distinct()
     distinct.select("county", *SPEC.categorical, *SPEC.continuous, SPEC.target).write.mode("overwrite").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    outcomes = rows.groupBy("county").agg(F.min(SPEC.target).alias("low"), F.max(SPEC.target).alias("high")).collect()
     scores = f"{out}/scores"
-    empty = rows.select("county", F.col(SPEC.target).alias("label"), F.lit(0.0).alias("score"), F.lit(True).alias("taught"))
-    empty.where(F.lit(False)).write.mode("overwrite").parquet(scores)
-    for county in (r["county"] for r in outcomes):
-        others = rows.where(F.col("county") != county)
-        known = others.select(*SPEC.categorical).distinct()
-        own = rows.where(F.col("county") == county).join(known, list(SPEC.categorical), "left_semi")
-        taught = len({v for r in outcomes if r["county"] != county for v in (r["low"], r["high"])}) == 2
-        if taught:
-            own = md.fit_by_category(others, SPEC.categorical[0], SPEC.continuous, SPEC.target).score(own)
-        else:
-            own = own.withColumn("log_odds", F.lit(0.0))
-        own = own.select("county", F.col(SPEC.target).alias("label"), F.col("log_odds").alias("score"), F.lit(taught).alias("taught"))
-        own.write.mode("append").parquet(scores)
+    models = fit_without_each_group(rows, "county", SPEC.categorical[0], SPEC.continuous, SPEC.target)
+    if models is None:
+        scored = spark.createDataFrame([], "group string, label int, score double, taught boolean")
+    else:
+        scored = models.score(rows)
+    scored.withColumnRenamed("group", "county").write.mode("overwrite").parquet(scores)
     scored = spark.read.parquet(scores)
     auc = ev.auc(scored, F.col("score"), F.col("label"), ["county"])
     taught = scored.groupBy("county").agg(F.first("taught").alias("taught"))

@@ -13,7 +13,9 @@ from fieldwork.operators import ingest
 from fieldwork.operators import similarity as sim
 from fieldwork.session import job_dir
 from fieldwork.sources import text
+from fieldwork.sources.neighbours import write_neighbours
 from fieldwork.sources.tables import read_table
+from fieldwork.streaming import similarity as kept
 
 
 def _ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -158,3 +160,20 @@ def similarity_files_job(spark: SparkSession, ratings_path: str, items_path: str
     scored = sim.item_similarities(ingest.valid_ratings(ratings))
     named = sim.pairs_with_titles(scored, ingest.current_titles(items))
     return named.select("item_a", "item_b", "title_a", "title_b", "score", "strength")
+
+
+def similarity_refresh_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Add the new rating lines to the ratings already scored, and list every change in the items' 10 best neighbours.
+
+    Only pairs with a new rating are scored again. Stores the updated score and strength of every pair
+    under ``out_dir/neighbours``, by item, and lines that do not parse under ``out_dir/quarantine``. The
+    drop is one batch of the stored statistics, so a rerun replaces it and counts no line twice.
+    """
+    out = out_dir or job_dir(spark, "similarity_refresh", root)
+    lines = ingest.parse_rating_lines(read_table(spark, root, "rating_lines"))
+    ingest.rating_quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    kept.add_ratings(_ratings(spark, root), f"{out}/statistics", 0)
+    kept.add_ratings(ingest.valid_ratings(lines), f"{out}/statistics", 1)
+    before, after = (kept.current_pairs(spark, f"{out}/statistics", n) for n in (1, 2))
+    write_neighbours(after, f"{out}/neighbours")
+    return sim.changed_neighbours(before, after)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators import evaluation as ev
 from fieldwork.operators import features as fx
+from fieldwork.operators import holdout
 from fieldwork.operators import models as md
 from fieldwork.operators import profile as pf
 from fieldwork.plans import land_change
+from fieldwork.sources.tables import read_table
 
 
 def test_category_index_orders_by_count_then_text(spark):
@@ -240,3 +242,18 @@ def test_county_holdout_leaves_out_unseen_classes_and_missing_outcomes(spark, sc
     table.union(table).write.parquet(f"{scratch}/land_obs.parquet")
     got = {r.county: (r.rows, r.positives, r.auc) for r in land_change.county_holdout_job(spark, scratch, f"{scratch}/out").collect()}
     assert got == {"north": (40, 14, None), "south": (39, 0, None)}
+
+
+def test_models_without_each_group_equal_one_fit_after_the_other(spark, small):
+    numbers, label = ["slope", "roads_dist", "developped_dist"], "change"
+    rows = read_table(spark, small, "land_obs").dropna().select("county", "land_cover", *numbers, label).repartition(5).cache()
+    fitted = holdout.fit_without_each_group(rows, "county", "land_cover", numbers, label)
+    scored = {}
+    for r in fitted.score(rows).collect():
+        scored.setdefault(r.group, []).append(r.score)
+    for county in fitted.groups.to_pylist():
+        one = md.fit_by_category(rows.where(F.col("county") != county), "land_cover", numbers, label)
+        want = [r.log_odds for r in one.score(rows.where(F.col("county") == county)).collect()]
+        assert sorted(scored[county]) == pytest.approx(sorted(want), abs=1e-3)
+    rows.unpersist()
+    assert holdout.fit_without_each_group(rows.limit(0), "county", "land_cover", numbers, label) is None

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fieldwork.operators import similarity as sim
+from fieldwork.sources.neighbours import read_neighbours, write_neighbours
 from fieldwork.sources.tables import SCHEMAS, read_table
 from fieldwork.streaming import ingest as sti
 from fieldwork.streaming import similarity as sts
@@ -76,3 +80,41 @@ def test_dedup_passes_each_distinct_row_once(spark, small, scratch):
     got = sti.deduped_events(spark, out)
     want = events.distinct()
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_tables_cover_powers_of_two_of_batches():
+    assert [sts.merged_ranges(n) for n in (0, 1, 2, 6)] == [[], [(0, 0)], [(0, 1)], [(0, 3), (4, 5)]]
+    for n in range(1, 200):
+        ranges = sts.merged_ranges(n)
+        assert [b for first, last in ranges for b in range(first, last + 1)] == list(range(n))
+        assert len(ranges) <= n.bit_length() and set(sts.merged_ranges(n)[:-1]) <= set(sts.merged_ranges(n - 1))
+
+
+def test_replayed_batches_and_earlier_states(spark, scratch):
+    """Ratings made up for the test, in six batches, two of which are added twice."""
+    rng = random.Random(2)
+    batches = [[(rng.randrange(8), rng.randrange(12), float(rng.randrange(1, 6))) for _ in range(40)] for _ in range(6)]
+    schema = "user_id long, item_id long, rating double"
+    for i in (0, 1, 2, 2, 3, 4, 5, 5):
+        sts.add_ratings(spark.createDataFrame(batches[i], schema), scratch, i)
+    assert len(os.listdir(f"{scratch}/pair_sums")) == 6
+    for n in (None, 3):
+        want = sim.item_similarities(spark.createDataFrame(sum(batches[:n], []), schema))
+        got = sts.current_pairs(spark, scratch, n)
+        rounded = [df.withColumn("score", F.round("score", 9)) for df in (got, want)]
+        assert got.count() == want.count() > 0 and rounded[0].exceptAll(rounded[1]).count() == 0
+
+
+def test_one_items_neighbours_are_read_without_the_others(spark, scratch):
+    pairs = spark.range(200).select(F.col("id").alias("item_a"), F.explode(F.sequence(F.col("id") + 1, F.lit(200))).alias("item_b"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows make one file
+    write_neighbours(pairs.withColumns({"score": F.lit(0.5), "strength": F.col("item_a") * 1000 + F.col("item_b")}), scratch)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    mine = read_neighbours(spark, scratch, 70)
+    assert {(r.neighbour_id, r.strength) for r in mine.collect()} == {(i, 1000 * min(i, 70) + max(i, 70)) for i in range(201) if i != 70}
+    assert "PushedFilters: [IsNotNull(item_id), EqualTo(item_id,70)]" in mine._jdf.queryExecution().toString()
+    ranges = []
+    for file in glob.glob(f"{scratch}/*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        ranges += [meta.row_group(i).column(0).statistics for i in range(meta.num_row_groups)]
+    assert len(ranges) > 4 and sum(r.min <= 70 <= r.max for r in ranges) <= 2
