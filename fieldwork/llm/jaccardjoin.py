@@ -8,13 +8,14 @@ on single prefix elements; a pair of groups that shares too few of them cannot h
 documents. The members of what is left are compared in full.
 
 Groups of many near copies would meet in all pairs. So each element first links its documents to
-one of them only, and only documents that this leaves in different classes are paired afterwards:
+one of a few only, and only documents that this leaves in different classes are paired afterwards:
 no link between classes is lost, and none within a class is computed twice. Groups are paired
 unless all members of both are in one class.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ from fieldwork.llm.textcodes import gram_codes, mix, text_slices, words_of
 #: Shingles are counted in this many places by their first bits. A place takes one byte in every worker.
 PLACES = 1 << 22
 _CHUNKS = 64
+#: Documents that each document of a large group is first compared with, about.
+CENTRES = 4
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -62,14 +65,14 @@ def _commonness(docs: DataFrame, n: int) -> np.ndarray:
             for s in shingle_sets(batch.column(0), n):
                 table[_places(s)] += 1
         for k, part in enumerate(np.split(table, _CHUNKS)):
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()])], names=["chunk", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([zlib.compress(part.tobytes(), 1)])], names=["chunk", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 sums.setdefault(k, np.zeros(PLACES // _CHUNKS, np.int64))
-                sums[k] += np.frombuffer(counts, np.int32)
+                sums[k] += np.frombuffer(zlib.decompress(counts), np.int32)
         levels = [np.minimum(8 * np.log2(np.maximum(s, 1)), 255).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], names=["chunk", "levels"])
 
@@ -177,10 +180,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     docs = stored(docs.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi"), "compared")
 
     own = grouped.where("doc <> group").select(F.col("group").alias("a"), F.col("doc").alias("b"))
-    centre = elements.groupBy("element").agg(F.min(F.struct("group", "size")).alias("c"))
+    centre = elements.groupBy("element").agg(F.min_by(F.struct("group", "size"), F.xxhash64("group", F.pmod("element", F.lit(CENTRES)))).alias("c"))
     met = elements.join(centre, "element").where("group <> c.group")
     met = met.groupBy(F.col("c.group").alias("a"), F.col("group").alias("b"), F.col("c.size").alias("size_a"), F.col("size").alias("size_b"))
-    pairs = met.agg(F.count("*").alias("n")).where(F.col("n") >= _enough_shared(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+    pairs = met.agg(F.count("*").alias("n")).where(CENTRES * F.col("n") >= _enough_shared(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
     links = _similar(pairs.union(own), docs, n, percent)
     labels = stored(components(links), "labels")
 
