@@ -83,7 +83,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int, str]]:
                 done["dotted"] = m.end()
                 parts = m[0].split(".")
                 for k in range(0, len(parts) - 3, 4):
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts[k : k + 4]):
+                    if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts[k : k + 4]):
                         start = at + sum(map(len, parts[:k])) + k
                         found.append(("ip", start, start + sum(map(len, parts[k : k + 4])) + 3))
             if at >= done["card"]:

@@ -129,6 +129,9 @@ def test_personal_spans_match_plain_patterns():
         want |= {("phone", *m.span()) for m in phone.finditer(text) if 10 <= sum(map(str.isdigit, m[0])) <= 15}
         want |= {("ip", *m.span()) for m in address.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))}
         assert {s[:3] for s in personal.personal_spans(text) if s[0] != "card"} == want
+    zeros = "0" * 5000
+    assert [s[:3] for s in personal.personal_spans(f"{zeros}.1.1.255")] == [("ip", 0, 5008)]
+    assert personal.personal_spans(f"{zeros}256.1.1.1") == []
 
 
 def test_personal_data_of_made_up_people(spark, nothing):
