@@ -262,6 +262,28 @@ def test_licence_texts_and_headers_are_recognised(spark):
     assert got == {path: (path.split("/")[0], path) for path, _ in files}
 
 
+def test_related_licences_are_told_apart(spark):
+    """Wrapped headers, a made-up proprietary licence file, and statements that a licence does not apply."""
+    gpl = open(os.path.join(os.path.dirname(licences.__file__), "licence_texts", "GPL-3.0.txt")).read()
+    affero = gpl.replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    files = {
+        "x/COPYING": (affero, "AGPL-3.0", "x/COPYING"),
+        "x/line.c": ("/* Licensed under the GNU Lesser General Public License, version 2.1 */", "LGPL-2.1", "x/line.c"),
+        "no.py": ("# This file is not released under the MIT License", None, None),
+        "yes.py": ("# No longer licensed under GPL 2.0.\n# Released under the MIT License", "MIT", "yes.py"),
+        "a/LICENSE": ("Released under the MIT License", "MIT", "a/LICENSE"),
+        "a/x.py": (None, "MIT", "a/LICENSE"),
+        "a/b/LICENSE": ("All rights reserved. Ask Jane Roe before any use.", None, "a/b/LICENSE"),
+        "a/b/c/x.py": ("code", None, "a/b/LICENSE"),
+        "a/d/NOTICE": ("With thanks to Jane Roe.", "MIT", "a/LICENSE"),
+        "a/d/x.py": ("code", "MIT", "a/LICENSE"),
+    }
+    df = spark.createDataFrame([(path, text) for path, (text, *_) in files.items()], "path string, text string")
+    got = {r.path: (r.licence, r.found_in) for r in licences.licences(df).collect()}
+    assert got == {path: tuple(want) for path, (_, *want) in files.items()}
+    assert licences.licences(df.limit(0)).count() == 0
+
+
 def test_a_licence_line_matches_alike_in_a_large_corpus(spark):
     """Made-up authors, each with a line of their own."""
     files = [(str(i), f"Released under the MIT License by Jane Roe{i}") for i in range(3000)]
