@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import in_small_batches
+from fieldwork.llm.storage import in_small_batches, stored
 from fieldwork.llm.textcodes import gram_codes, text_slices, words_of
 
 WINDOW = 35
@@ -25,6 +25,9 @@ MINIMISER = 6
 #: Packed strings in a bucket, about; a more frequent minimiser has several buckets.
 BUCKET_ROWS = 2000
 
+#: Columns that name a text, whatever ids are null or repeat.
+TEXT_KEY = ["own_id", "own_text"]
+
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -57,8 +60,15 @@ def super_kmers(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return text[starts], starts - words.first[text[starts]], ends - starts, grams[place[starts]]
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Add ``TEXT_KEY``: rows share it only if both their ids and their texts are equal."""
+    return docs.withColumns({"own_id": F.coalesce("doc_id", F.lit(0)).cast("long"), "own_text": F.xxhash64("text", F.col("doc_id").isNull())})
+
+
 def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
-    """``doc_id, start, n``: runs of ``n`` windows from word ``start`` on that each also start elsewhere.
+    """``own_id, own_text, start, n``: runs of ``n`` windows from word ``start`` on that each also start elsewhere.
+
+    ``docs`` has the columns of :func:`with_text_key`.
 
     A bucket shared by very many strings is split by document. What repeats inside a part is found
     there. Windows that are alone in their part meet again one by one, with one row for each window
@@ -67,10 +77,10 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            text, start, n, code = super_kmers(batch.column(1), k)
+            text, start, n, code = super_kmers(batch.column("text"), k)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(code.view(np.int64))],
-                names=["doc_id", "start", "n", "minimiser"],
+                [*(batch.column(c).take(pa.array(text)) for c in TEXT_KEY), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(code.view(np.int64))],
+                names=[*TEXT_KEY, "start", "n", "minimiser"],
             )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +95,8 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
             data = words.data.tobytes()
             packed = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[last].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [flat.field("minimiser"), flat.field("part"), flat.field("parts"), batch.column("doc_id").take(pa.array(rows)), flat.field("start"), pa.array(packed, pa.binary()).cast(pa.string())],
-                names=["minimiser", "part", "parts", "doc_id", "start", "packed"],
+                [flat.field("minimiser"), flat.field("part"), flat.field("parts"), *(batch.column(c).take(pa.array(rows)) for c in TEXT_KEY), flat.field("start"), pa.array(packed, pa.binary()).cast(pa.string())],
+                names=["minimiser", "part", "parts", *TEXT_KEY, "start", "packed"],
             )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,24 +123,25 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
             here = np.concatenate([starts, alone, first])
             yield pa.RecordBatch.from_arrays(
                 [
-                    bucket.column("doc_id").take(pa.array(row[here])),
+                    *(bucket.column(c).take(pa.array(row[here])) for c in TEXT_KEY),
                     pa.array(word[here].astype(np.int32)),
                     pa.array(np.concatenate([ends - starts, np.ones(len(alone), np.int64), np.zeros(len(first), np.int64)]).astype(np.int32)),
                     pa.array(codes[here].view(np.int64), mask=np.arange(len(here)) < len(starts)),
                 ],
-                names=["doc_id", "start", "n", "alone"],
+                names=[*TEXT_KEY, "start", "n", "alone"],
             )
 
-    runs = docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, start int, n int, minimiser long")
+    runs = docs.select(*TEXT_KEY, "text").mapInArrow(describe, "own_id long, own_text long, start int, n int, minimiser long")
     often = runs.groupBy("minimiser").agg(F.count("*").alias("_n")).where("_n > 1")
     often = often.select("minimiser", F.ceil(F.col("_n") / BUCKET_ROWS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")).cast("int").alias("part")
-    runs = runs.join(often, "minimiser").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "minimiser", part, "parts")).alias("runs"))
-    sent = docs.select("doc_id", "text").join(runs.hint("shuffle_hash"), "doc_id", "left")  # as in without_repeats, so that texts move once
-    sent = sent.mapInArrow(cut, "minimiser long, part int, parts int, doc_id long, start int, packed string")
+    often = stored(often, "minimisers")  # not partitioned by minimiser, so that Spark can split the join where one is very frequent
+    part = F.pmod(F.xxhash64(*TEXT_KEY, "start"), F.col("parts")).cast("int").alias("part")
+    runs = runs.join(often, "minimiser").groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "n", "minimiser", part, "parts")).alias("runs"))
+    sent = docs.join(runs.hint("shuffle_hash"), TEXT_KEY, "left")  # as in without_repeats, so that texts move once
+    sent = sent.mapInArrow(cut, "minimiser long, part int, parts int, own_id long, own_text long, start int, packed string")
     sent = sent.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
-    found = sent.mapInArrow(count, "doc_id long, start int, n int, alone long")
-    again = found.where("alone IS NOT NULL").groupBy("alone").agg(F.collect_list(F.struct("doc_id", "start", "n")).alias("same"))
+    found = sent.mapInArrow(count, "own_id long, own_text long, start int, n int, alone long")
+    again = found.where("alone IS NOT NULL").groupBy("alone").agg(F.collect_list(F.struct(*TEXT_KEY, "start", "n")).alias("same"))
     again = again.where(F.size("same") > 1).select(F.inline("same")).where("n > 0")  # one for each part of a bucket at most
     return found.where("alone IS NULL").drop("alone").union(again)
 
@@ -164,10 +175,11 @@ def without_repeats(docs: DataFrame, k: int = WINDOW) -> DataFrame:
 
     A word goes if any window of ``k`` words over it has the same words as one that starts elsewhere,
     in this document or another; all are judged on the input. ``kept`` joins what stays by single
-    spaces. A null or blank text has no words, and one shorter than a window keeps all.
+    spaces. A null or blank text has no words, and one shorter than a window keeps all. Ids may be null
+    or repeat: each row is a document of its own.
     """
-    docs = in_small_batches(docs.select("doc_id", "text"))
-    runs = repeated_windows(docs, k).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    docs = in_small_batches(with_text_key(docs.select("doc_id", "text")))
+    runs = repeated_windows(docs, k).groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -187,5 +199,5 @@ def without_repeats(docs: DataFrame, k: int = WINDOW) -> DataFrame:
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    joined = docs.join(runs.hint("shuffle_hash"), "doc_id", "left")
+    joined = docs.join(runs.hint("shuffle_hash"), TEXT_KEY, "left")
     return joined.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
