@@ -117,6 +117,15 @@ def test_repeated_windows_meet_across_the_parts_of_a_bucket(spark, monkeypatch):
             spark.conf.set(name, value)
 
 
+def test_repeated_windows_of_rows_with_null_and_repeated_ids(spark):
+    """Made-up passages that stand in two rows each, of which one or both have no id of their own."""
+    a, b, c, d = (" ".join(f"{x}{j}" for j in range(40)) for x in "abcd")
+    texts = [(1, a), (None, f"{a} end"), (None, b), (None, f"start {b}"), (2, c), (2, f"{c} more words"), (3, d), (3, d), (3, "short"), (0, "none")]
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    got = sorted((r.doc_id or -1, r.kept) for r in repeats.without_repeats(df).collect())
+    assert got == sorted([(1, ""), (-1, "end"), (-1, ""), (-1, "start"), (2, ""), (2, "more words"), (3, ""), (3, ""), (3, "short"), (-1, "none")])
+
+
 def test_personal_spans_match_plain_patterns():
     """Random strings of digits and marks, against one regular expression for each kind."""
     rng = random.Random(1)
@@ -300,3 +309,20 @@ def test_benchmark_items_are_found_reworded(spark, docs, rows, nothing):
     got = decontamination.benchmark_matches(docs.select("doc_id", "text").union(leak), benchmark)
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(12, 1), (500, 1)}
     assert decontamination.benchmark_matches(nothing, benchmark).count() == 0
+
+
+def test_benchmark_items_of_any_length_are_found(spark, monkeypatch):
+    """Items of 20 to 5000 made-up words inside longer documents, word for word and with every ninth word changed."""
+    monkeypatch.setattr(decontamination, "CHARACTERS", 20_000)
+    rng = random.Random(8)
+
+    def text(n: int) -> list[str]:
+        return [rng.choice("abcdefgh") * 2 + str(int(rng.paretovariate(0.4)) % 3000) for _ in range(n)]
+
+    items = {i: text(n) for i, n in enumerate([20, 60, 65, 200, 600, 1000, 2000, 5000])}
+    docs = [(i, " ".join(text(300) + item + text(300))) for i, item in items.items()]
+    docs += [(100 + i, " ".join(text(70) + ["other" if j % 9 == 4 else w for j, w in enumerate(item)] + text(500))) for i, item in items.items()]
+    docs += [(200 + i, " ".join(text(3000))) for i in range(8)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    got = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i + x, i) for i in items for x in (0, 100)}
