@@ -121,7 +121,7 @@ def nearest_squared(columns: np.ndarray, rises: np.ndarray, n: int, cell_width:
     return out
 
 
-def _codes(cells, n: int, nodata: int) -> np.ndarray:
+def codes(cells, n: int, nodata: int) -> np.ndarray:
     """Class codes of a piece, with ``nodata`` for a missing piece or entry."""
     if cells is None:
         return np.full(n, nodata)
@@ -146,8 +146,8 @@ def _band_distances(pieces: pd.DataFrame, gaps: pd.DataFrame) -> pd.DataFrame:
         squared = nearest_squared(columns[known], (rises[:, known] * first["cell_height"]) ** 2, n, first["cell_width"])
     out = []
     for piece in pieces.itertuples():
-        value = _codes(piece.cells, 0, piece.nodata)
-        later = _codes(piece.later, len(value), piece.nodata)
+        value = codes(piece.cells, 0, piece.nodata)
+        later = codes(piece.later, len(value), piece.nodata)
         i = np.flatnonzero((value != piece.nodata) & ~np.isin(value, DEVELOPED))
         line, px = i // piece.width, piece.block_col * BLOCK + i % piece.width
         distance = np.full(len(i), np.nan) if squared is None else np.sqrt(squared[line, px])

@@ -296,6 +296,16 @@ def most_rated_item(ratings: DataFrame) -> int | None:
     return None if row is None else int(row[0])
 
 
+def _similar_both_ways(ratings: DataFrame, min_score: float, min_strength: int) -> DataFrame:
+    """``score, item_id, candidate``: every pair that passes both thresholds, seen from either item."""
+    similar = item_similarities(ratings).where(passes(F.col("score"), F.col("strength"), min_score, min_strength))
+    sides = F.array(
+        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("candidate")),
+        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("candidate")),
+    )
+    return similar.select("score", F.inline(sides))
+
+
 def recommendations(
     ratings: DataFrame, k: int = TOP_K, min_score: float = SCORE_THRESHOLD, min_strength: int = STRENGTH_THRESHOLD
 ) -> DataFrame:
@@ -307,12 +317,7 @@ def recommendations(
 
     A user's ratings of one item are reduced to one row before they meet the item's neighbours.
     """
-    similar = item_similarities(ratings).where(passes(F.col("score"), F.col("strength"), min_score, min_strength))
-    sides = F.array(
-        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("candidate")),
-        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("candidate")),
-    )
-    neighbours = similar.select("score", F.inline(sides))
+    neighbours = _similar_both_ways(ratings, min_score, min_strength)
     evidence = rating_stats(ratings).join(neighbours, "item_id").groupBy("user_id", F.col("candidate").alias("item_id"))
     predicted = evidence.agg(
         F.round(F.sum(F.col("score") * F.col("s")) / F.sum(F.col("score") * F.col("n")), 6).alias("predicted"),
@@ -322,3 +327,19 @@ def recommendations(
     best = Window.partitionBy("user_id").orderBy(F.desc("predicted"), F.desc("support"), "item_id")
     ranked = unrated.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
     return ranked.select("user_id", "rank", "item_id", "predicted", "support")
+
+
+def predicted_ratings(
+    known: DataFrame, unseen: DataFrame, min_score: float = SCORE_THRESHOLD, min_strength: int = STRENGTH_THRESHOLD
+) -> DataFrame:
+    """The rows of ``unseen(user_id, item_id, rating)`` with ``predicted``, learnt from the ratings in ``known`` alone.
+
+    The prediction is the mean of the user's known ratings of similar items, weighted by similarity, and
+    null without any. Each rating to predict meets the item's neighbours, then the user's ratings of those,
+    so no user's ratings are paired with each other.
+    """
+    asked = unseen.select("user_id", F.col("item_id").alias("candidate")).distinct()
+    near = asked.join(_similar_both_ways(known, min_score, min_strength), "candidate")
+    evidence = near.join(rating_stats(known), ["user_id", "item_id"]).groupBy("user_id", F.col("candidate").alias("item_id"))
+    predicted = evidence.agg((F.sum(F.col("score") * F.col("s")) / F.sum(F.col("score") * F.col("n"))).alias("predicted"))
+    return unseen.join(predicted, ["user_id", "item_id"], "left").select("user_id", "item_id", "rating", "predicted")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators import cover
 from fieldwork.operators.models import fit_by_category
+from fieldwork.operators.patches import growth_patches
 from fieldwork.operators.raster import BASE_ZOOM
 from fieldwork.session import job_dir
 from fieldwork.sources.tables import read_table
@@ -57,3 +58,13 @@ def land_change_projection_job(spark: SparkSession, root: str, out_dir: str | No
     block = [F.floor(F.col(c) / cover.BLOCK).cast("int").alias(n) for c, n in (("px", "block_col"), ("py", "block_row"))]
     stored = spark.read.parquet(f"{out}/probabilities")
     return stored.groupBy("grid_id", *block).agg(F.count("*").alias("cells"), F.sum("probability").alias("expected"))
+
+
+def urban_growth_patches_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Tell growth at the edge of towns from scattered growth: every patch of new development and what it adjoins.
+
+    Stores the patches under ``out_dir/patches`` (replaced on a rerun) and returns the stored table.
+    """
+    path = f"{out_dir or job_dir(spark, 'urban_growth_patches', root)}/patches"
+    growth_patches(*_maps(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

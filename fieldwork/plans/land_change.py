@@ -21,6 +21,7 @@ from fieldwork.operators import evaluation as ev
 from fieldwork.operators import features as fx
 from fieldwork.operators import models as md
 from fieldwork.operators import profile as pf
+from fieldwork.operators.effects import odds_ratios
 from fieldwork.operators.holdout import fit_without_each_group
 from fieldwork.session import job_dir
 from fieldwork.sources.tables import read_table
@@ -311,6 +312,24 @@ def land_change_model_job(spark: SparkSession, root: str, out_dir: str | None =
     return ev.auc(probs, F.col("probability"), F.col("label"), ["split"]).select("split", "rows", "positives", "auc")
 
 
+def _complete(obs: DataFrame) -> DataFrame:
+    """Distinct observations, all columns kept, whose covariates and target are present."""
+    present = [F.col(c).isNotNull() for c in (*SPEC.categorical, *SPEC.continuous, SPEC.target)]
+    return obs.where(reduce(and_, present)).distinct()
+
+
+def land_change_drivers_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """What raises or lowers the odds of land change, with 95% confidence limits, learnt from the training rows.
+
+    A ratio whose limits lie on either side of 1 may be due to chance. Stores the table under
+    ``out_dir/odds_ratios`` (replaced on a rerun) and returns the stored one.
+    """
+    path = f"{out_dir or job_dir(spark, 'land_change_drivers', root)}/odds_ratios"
+    training = _train(fx.keyed_split(_complete(_obs(spark, root)), SPEC.key))
+    odds_ratios(training, SPEC.categorical[0], SPEC.continuous, SPEC.target).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def county_holdout_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """How well the change model carries over to a county it has not seen, leaving out one at a time.
 
@@ -319,8 +338,7 @@ def county_holdout_job(spark: SparkSession, root: str, out_dir: str | None = Non
     is null where either side lacks an outcome. Model rows and scores are stored under ``out_dir``.
     """
     out = out_dir or job_dir(spark, "county_holdout", root)
-    complete = [F.col(c).isNotNull() for c in (*SPEC.categorical, *SPEC.continuous, SPEC.target)]
-    distinct = _obs(spark, root).where(reduce(and_, complete)).distinct()
+    distinct = _complete(_obs(spark, root))
     distinct.select("county", *SPEC.categorical, *SPEC.continuous, SPEC.target).write.mode("overwrite").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     scores = f"{out}/scores"

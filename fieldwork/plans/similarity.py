@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.operators import ingest
 from fieldwork.operators import similarity as sim
+from fieldwork.operators.features import keyed_split_column
 from fieldwork.session import job_dir
 from fieldwork.sources import text
 from fieldwork.sources.neighbours import write_neighbours
@@ -147,6 +148,28 @@ def item_recommendations_job(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def recommendation_holdout_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How far predictions are from ratings that the recommender has not seen: 30% of all, held back by user and item.
+
+    Returns ``item_id, test_rows, predicted_rows, mean_abs_error``. Stores every held-back rating with its
+    prediction under ``out_dir/predictions``, and the error over all of them under ``out_dir/overall``.
+    """
+    out = out_dir or job_dir(spark, "recommendation_holdout", root)
+    rated = _ratings(spark, root).where("rating IS NOT NULL")
+    split = keyed_split_column(F.concat(F.col("user_id").cast("string"), F.lit(":"), F.col("item_id").cast("string")))
+    rated = rated.withColumn("split", split)
+    known, unseen = (rated.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    sim.predicted_ratings(known, unseen).write.mode("overwrite").parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    errors = [
+        F.count("*").alias("test_rows"),
+        F.count("predicted").alias("predicted_rows"),
+        F.avg(F.abs(F.col("predicted") - F.col("rating"))).alias("mean_abs_error"),
+    ]
+    predictions.agg(*errors).write.mode("overwrite").parquet(f"{out}/overall")
+    return predictions.groupBy("item_id").agg(*errors)
+
+
 def similarity_files_job(spark: SparkSession, ratings_path: str, items_path: str, out_dir: str) -> DataFrame:
     """From text files to named pairs: score every co-rated item pair of the rating files, with both titles.
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fieldwork.operators import cover
+from fieldwork.operators.patches import growth_patches
 from fieldwork.sources.tables import SCHEMAS
 
 GRID = (1, "map", "EPSG:5070", 96000.0, 770700.0, 30.0, 25.0, 300, 40, 255, 2001, 2011)
@@ -99,3 +100,35 @@ def test_other_reference_systems_are_rejected(spark, maps):
     blocks, grids = _tables(spark, maps, (*GRID[:2], "EPSG:3035", *GRID[3:]))
     with pytest.raises(Exception, match="unsupported CRS"):
         cover.reproject_albers(blocks, grids, 13).count()
+
+
+def test_growth_patches_match_a_flood_fill(spark, maps):
+    """Maps of two blocks, the later one with many new cells, so that patches cross from block to block."""
+    before = maps[2001]
+    after = np.where(np.random.default_rng(3).random(before.shape) < 0.55, 22, before)
+    after[:, 250:262][before[:, 250:262] == 41] = 24
+    after[5, 5:9] = 255
+    built = np.isin(before, cover.DEVELOPED)
+    new = {(int(x), int(y)) for y, x in np.argwhere(np.isin(after, cover.DEVELOPED) & ~built & (before != 255))}
+    want, seen = {}, set()
+    for first in sorted(new, key=lambda c: (c[1], c[0])):
+        if first in seen:
+            continue
+        patch, edges, old, todo = 0, 0, 0, [first]
+        seen.add(first)
+        while todo:
+            x, y = todo.pop()
+            patch += 1
+            for side in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)):
+                if side not in new:
+                    edges += 1
+                    old += 0 <= side[0] < 300 and 0 <= side[1] < 40 and bool(built[side[1], side[0]])
+                elif side not in seen:
+                    seen.add(side)
+                    todo.append(side)
+        want[first] = (patch, edges, old)
+    blocks, grids = _tables(spark, {2001: before, 2011: after})
+    got = growth_patches(blocks, grids).collect()
+    assert {(r.px, r.py): (r.cells, r.edges, r.old_edges) for r in got} == want and len(got) == len(want)
+    assert all(r.hectares == pytest.approx(r.cells * 0.075) for r in got)
+    assert growth_patches(blocks.where("false"), grids).count() == 0

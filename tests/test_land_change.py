@@ -16,6 +16,7 @@ from fieldwork.operators import features as fx
 from fieldwork.operators import holdout
 from fieldwork.operators import models as md
 from fieldwork.operators import profile as pf
+from fieldwork.operators.effects import odds_ratios
 from fieldwork.plans import land_change
 from fieldwork.sources.tables import read_table
 
@@ -257,3 +258,29 @@ def test_models_without_each_group_equal_one_fit_after_the_other(spark, small):
         assert sorted(scored[county]) == pytest.approx(sorted(want), abs=1e-3)
     rows.unpersist()
     assert holdout.fit_without_each_group(rows.limit(0), "county", "land_cover", numbers, label) is None
+
+
+def test_odds_ratios_and_their_limits(spark):
+    df = _toy(spark)
+    got = {r.feature: (r.odds_ratio, r.low, r.high) for r in odds_ratios(df, "cat", ["x1", "x2"], "change").collect()}
+    pdf = df.toPandas()
+    shown = [int(c) for c in sorted(pdf["cat"].unique(), key=lambda c: -(pdf["cat"] == c).sum())[:-1]]
+    x = np.column_stack([*(pdf["cat"] == c for c in shown), pdf["x1"] / pdf["x1"].std(), pdf["x2"] / pdf["x2"].std()]).astype(float)
+    b = newton_logistic(x, pdf["change"].to_numpy())
+    full = np.hstack([x, np.ones((len(x), 1))])
+    p = 1 / (1 + np.exp(-full @ b))
+    s = np.sqrt(np.diag(np.linalg.inv((full * (p * (1 - p))[:, None]).T @ full)))
+    want = np.exp([b, b - 1.96 * s, b + 1.96 * s]).T
+    assert list(got) == [f"cat_{c}" for c in shown] + ["x1", "x2"]
+    assert np.allclose(list(got.values()), want[:-1], rtol=1e-6)
+
+
+def test_no_odds_ratios_without_a_single_finite_fit(spark):
+    df = _toy(spark, n=300)
+    one = df.withColumn("cat", F.lit(10))
+    assert [r.feature for r in odds_ratios(one, "cat", ["x1"], "change").collect()] == ["x1"]
+    assert odds_ratios(df.withColumn("x1", F.lit(2.0)), "cat", ["x1"], "change").count() == 0  # constant
+    assert odds_ratios(df.withColumn("x2", F.col("x1") * 3), "cat", ["x1", "x2"], "change").count() == 0  # same twice
+    assert odds_ratios(df.withColumn("x1", F.col("change") * 2 + F.rand(1)), "cat", ["x1"], "change").count() == 0  # separates the outcomes
+    assert odds_ratios(df.withColumn("change", F.lit(1)), "cat", ["x1"], "change").count() == 0
+    assert odds_ratios(df.limit(0), "cat", ["x1"], "change").count() == 0
