@@ -202,6 +202,30 @@ def test_nearest_vectors_match_brute_force(spark):
         assert got[got["query_id"] == q].sort_values("rank")["vec_id"].tolist() == best
 
 
+def test_hilbert_curve_visits_neighbouring_cells():
+    cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
+    keys = neighbours.hilbert_keys(cells, 3)
+    assert sorted(keys) == list(range(512))
+    assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_clustered_queries_visit_few_slices(spark):
+    """Vectors around 40 centres: the bounds leave out most slices, and lose nothing."""
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((40, 24))[rng.integers(0, 40, 20_000)] + 0.02 * rng.standard_normal((20_000, 24))
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": range(20_000), "embedding": vectors.tolist()}), "vec_id long, embedding array<double>")
+    visited = []
+    visit = neighbours._slices_to_visit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbours, "_slices_to_visit", lambda *a: visited.append(visit(*a)) or visited[0])
+        got = neighbours.nearest(df, F.col("vec_id") % 1000 == 0, k=20).toPandas()
+    for q in range(0, 20_000, 1000):
+        best = [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]
+        assert got[got["query_id"] == q].sort_values("rank")["vec_id"].tolist() == best
+    assert visited[0].count() < 20 * neighbours.LEAST_SLICES / 3
+    assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
 def test_nearest_vectors_of_a_large_table_with_unequal_norms(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((40_000, 16)) * rng.choice([1, 30], (40_000, 1), p=[0.99, 0.01])
