@@ -85,7 +85,10 @@ def _usable(v: Column) -> Column:
 
 
 def _best_scores(own: pd.DataFrame, asking: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The ``count`` best ``query, point, score`` of each row of ``asking(query, asked)`` among ``own(point, v)``."""
+    """The ``count`` best ``query, point, score`` of each row of ``asking(query, asked)`` among ``own(point, v)``.
+
+    Where ``asking`` has a column ``least``, lower scores are left out.
+    """
     found = [pd.DataFrame({"query": np.empty(0, np.int64), "point": np.empty(0, np.int64), "score": np.empty(0)})]
     if len(own) and len(asking):
         own = own.sort_values("point")
@@ -95,6 +98,9 @@ def _best_scores(own: pd.DataFrame, asking: pd.DataFrame, count: int) -> pd.Data
             some = asking.iloc[at : at + step]
             scores = np.stack(some["asked"].to_numpy()) @ vectors.T
             rows, columns = _best(scores, count)
+            if "least" in some:
+                good = ~(scores[rows, columns] < some["least"].to_numpy(float)[rows])
+                rows, columns = rows[good], columns[good]
             found.append(pd.DataFrame({"query": some["query"].to_numpy()[rows], "point": names[columns], "score": scores[rows, columns]}))
     return pd.concat(found, ignore_index=True)
 
@@ -155,10 +161,8 @@ def _slices_to_visit(held: DataFrame, asked: DataFrame, size: int, slices: int)
             for at in range(0, len(batch), step):
                 some = batch.iloc[at : at + step]
                 vectors = np.stack(some["v"].to_numpy())
-                lengths = np.linalg.norm(vectors, axis=1)[:, None]
-                most = vectors @ centres.T + lengths * radii
-                slack = 1e-9 * lengths * (np.linalg.norm(centres, axis=1) + radii)  # for rounding
-                better = ~(most + slack < some["least"].to_numpy(float)[:, None])  # without a bound yet, all
+                most = vectors @ centres.T + np.linalg.norm(vectors, axis=1)[:, None] * radii
+                better = ~(most < some["least"].to_numpy(float)[:, None])  # without a bound yet, all
                 rows, at_slice = np.nonzero(np.logical_or.reduceat(better, first, axis=1))
                 yield pd.DataFrame({"point": some["point"].to_numpy()[rows], "slice": names[at_slice]})
 
@@ -183,18 +187,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     asked = rows.where("query").select("code", F.col("v").alias("_v")).distinct()
     asked = points.join(asked, (points["code"] == asked["code"]) & (points["v"] == asked["_v"])).select("point", "v")
     asked = stored(asked, "queries")
-    size, longest = points.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))).first()
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    size, longest = points.agg(F.count("*"), F.max(length)).first()
     ordered = _along_curves(points, asked, longest or 1.0)
     slices = max(LEAST_SLICES, -(-size // BLOCK))
     blocks = max(1, -(-asked.count() // BLOCK))
     held = ordered.where("curve = 0 AND NOT asked").repartitionByRange(slices, "key", "point").withColumn("slice", F.spark_partition_id())
     held = stored(held.select("slice", "key", "point", "v"), "slices")
-    to_visit = _slices_to_visit(held, asked.join(_least_scores(ordered, k + 1), "point", "left"), size, slices)
+    least = F.col("least") - 1e-9 * (longest or 0.0) * length  # room for rounding
+    asked = stored(asked.join(_least_scores(ordered, k + 1), "point", "left").withColumn("least", least), "bounds")
+    to_visit = _slices_to_visit(held, asked, size, slices)
 
     block = F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int")
     each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     held = held.select("point", "v", "slice", each.alias("block")).groupBy("slice", "block")
-    queries = asked.join(to_visit, "point").select(F.col("point").alias("query"), F.col("v").alias("asked"), F.col("slice").alias("to"), block.alias("of"))
+    queries = asked.join(to_visit, "point").select(F.col("point").alias("query"), F.col("v").alias("asked"), "least", F.col("slice").alias("to"), block.alias("of"))
     queries = queries.groupBy("to", "of")
 
     def best(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
