@@ -5,7 +5,9 @@ documents. The order used goes from rare to common shingles, so that a passage w
 share seldom brings them together. Documents with equal sets are
 joined as one, and those with the same size and first elements (prefix) form a group. Groups meet
 on single prefix elements; a pair of groups that shares too few of them cannot hold similar
-documents. The members of what is left are compared in full.
+documents. Nor can one whose sets differ in too many bits of a sketch that notes, for each of 512
+places, whether an odd number of elements falls there: every element that only one of two sets has
+changes one bit. The members of what is left are compared in full.
 
 Groups of many near copies would meet in all pairs. So each element first links its documents to
 one of a few only, and only documents that this leaves in different classes are paired afterwards:
@@ -32,6 +34,8 @@ PLACES = 1 << 22
 _CHUNKS = 64
 #: Documents that each document of a large group is first compared with, about.
 CENTRES = 4
+#: 64-bit words of a set's sketch.
+SKETCH_WORDS = 8
 
 
 def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
@@ -92,20 +96,34 @@ def _head(size: int, prefix: np.ndarray) -> np.uint64:
     return mix(np.array([prefix.sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(mix(prefix))]) + np.uint64(size))[0]
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of the sketch's places: 1 if an odd number of elements falls there."""
+    bits = 64 * SKETCH_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _differing(a: str, b: str) -> str:
+    """SQL for the number of bits in which two sketches differ."""
+    return "(" + " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_WORDS)) + ")"
+
+
 def _described(docs: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
-    """``doc_id, size, code, head`` of each document: its set's size and hash, and the code of its group."""
+    """``doc_id, size, code, head, sketch`` of each document: its set's size, hash and sketch, and the code of its group."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sizes, codes, heads = [], [], []
+            sizes, codes, heads, sketches = [], [], [], []
             for s in shingle_sets(batch.column(1), n):
                 sizes.append(len(s))
                 codes.append(s.sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(mix(s)) if len(s) else np.uint64(0))
                 heads.append(_head(len(s), _prefix(s, common, percent)) if len(s) else np.uint64(0))
+                sketches.append(_sketch(s))
             codes, heads = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in (codes, heads))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), codes, heads], names=["doc_id", "size", "code", "head"])
+            columns = [batch.column(0), pa.array(sizes, pa.int32()), codes, heads, pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "code", "head", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, size int, code long, head long")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, size int, code long, head long, sketch array<long>")
 
 
 def _elements(docs: DataFrame, common: np.ndarray, n: int, percent: int) -> DataFrame:
@@ -155,6 +173,12 @@ def _enough_shared(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.when(common <= F.least(size_a, size_b), F.greatest(common - F.greatest(*beyond), F.lit(1)))
 
 
+def _may_be_similar(size_a: str, size_b: str, differing: str, percent: int) -> str:
+    """SQL that is false only for sets of these sizes that cannot be similar, as this many elements or more are in just one."""
+    sizes = f"100 * least({size_a}, {size_b}) >= {percent} * greatest({size_a}, {size_b})"
+    return f"{sizes} AND {100 + percent} * ({differing}) <= {100 - percent} * ({size_a} + {size_b})"
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
 
@@ -167,14 +191,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     common = _commonness(docs, n)
     described = stored(_described(docs, common, n, percent), "described")
     filled = described.where("size > 0")
-    equal = stored(filled.groupBy("size", "code").agg(F.min("doc_id").alias("doc"), F.min("head").alias("head")), "equal")
-    groups = equal.groupBy("head").agg(F.min("doc").alias("group"))
-    grouped = stored(equal.select("doc", "size", "head").join(groups, "head"), "grouped")
+    same = [F.min(c).alias(c) for c in ("head", "sketch")]
+    equal = stored(filled.groupBy("size", "code").agg(F.min("doc_id").alias("doc"), *same), "equal")
+    groups = equal.groupBy("head").agg(F.min("doc").alias("group"), F.min_by("sketch", "doc").alias("first"))
+    grouped = equal.select("doc", "size", "head", "sketch").join(groups, "head")
+    grouped = stored(grouped.withColumn("off", F.expr(_differing("sketch", "first"))).drop("first"), "grouped")
+    # Sketches of any two members differ in no fewer bits than those of their groups' first, less what both stray from these.
+    leaders = grouped.groupBy("head", "group", "size").agg(F.max("off").alias("off"), F.min_by("sketch", "doc").alias("sketch"))
 
     met = _elements(docs, common, n, percent).repartition("element")
     shared = met.groupBy("element").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low <> high").select("element")
     met = stored(met.join(shared, "element"), "met").distinct()
-    elements = stored(met.join(grouped.where("doc = group").select("head", "group", "size"), "head").drop("head"), "elements")
+    elements = stored(met.join(leaders, "head").drop("head"), "elements")
     wanted = elements.select("group").union(grouped.where("doc <> group").select("group")).distinct()
     wanted = grouped.join(wanted, "group").select(F.col("doc").alias("doc_id"))
     docs = stored(docs.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi"), "compared")
@@ -192,14 +220,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     placed = stored(elements.join(kinds, "group"), "placed")
     spread = placed.groupBy("element").agg(F.mode("label").alias("main"))
     rest = placed.join(spread, "element").where("NOT label <=> main OR label IS NULL")
-    rest = rest.select("element", "main", *[F.col(c).alias(f"{c}_a") for c in ("group", "size", "label")])
-    alike = f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)"
+    rest = rest.select("element", "main", *[F.col(c).alias(f"{c}_a") for c in ("group", "size", "off", "sketch", "label")])
+    alike = _may_be_similar("size_a", "size", f"{_differing('sketch_a', 'sketch')} - off_a - off", percent)
     apart = "coalesce(label <> label_a, true) AND (coalesce(label = main, false) OR group_a < group)"
     met = rest.join(placed, "element").where(f"group <> group_a AND {alike} AND {apart}")
     ordered = [F.least("group_a", "group").alias("a"), F.greatest("group_a", "group").alias("b")]
     met = met.groupBy(*ordered).agg(F.count("*").alias("n"), F.min(F.struct("size_a", "size")).alias("s"))
     pairs = met.where(F.col("n") >= _enough_shared(F.col("s.size_a"), F.col("s.size"), percent)).select("a", "b")
-    found = _similar(_members_apart(pairs, grouped, labels), docs, n, percent)
+    found = _similar(_members_apart(pairs, grouped, labels, percent), docs, n, percent)
     label = components(links.union(found))
 
     whole = _labelled(equal, "doc", label).select("size", "code", F.col("label").alias("component_id"))
@@ -213,8 +241,8 @@ def _labelled(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     return rows.join(labels, node, "left").withColumn("label", F.coalesce("component", node)).drop("component")
 
 
-def _members_apart(pairs: DataFrame, grouped: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of documents in different components: across paired groups, and within each group.
+def _members_apart(pairs: DataFrame, grouped: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different components that may be similar: across paired groups, and within each group.
 
     Within a group every component has to be compared with every other; a component is left out
     where it is the only one.
@@ -222,9 +250,14 @@ def _members_apart(pairs: DataFrame, grouped: DataFrame, labels: DataFrame) -> D
     members = stored(_labelled(grouped, "doc", labels), "members")
     split = members.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label").alias("main"))
     split = members.join(split.where("low <> high").select("group", "main"), "group")
-    other = split.where("label <> main").select("group", F.col("doc").alias("a"), F.col("label").alias("label_a"))
-    within = other.join(split, "group").where("label <> label_a AND (label = main OR a < doc)").select("a", F.col("doc").alias("b"))
-    left = members.select(F.col("group").alias("a"), F.col("doc").alias("doc_a"), F.col("label").alias("label_a"))
-    right = members.select(F.col("group").alias("b"), F.col("doc").alias("doc_b"), F.col("label").alias("label_b"))
-    across = pairs.join(left, "a").join(right, "b").where("label_a <> label_b").select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
-    return within.union(across).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    alike = _may_be_similar("size_a", "size_b", _differing("sketch_a", "sketch_b"), percent)
+    kept = ("doc", "size", "sketch", "label")
+    other = split.where("label <> main").select("group", *[F.col(c).alias(f"{c}_a") for c in kept])
+    within = other.join(split.select("group", "main", *[F.col(c).alias(f"{c}_b") for c in kept]), "group")
+    within = within.where(f"label_a <> label_b AND (label_b = main OR doc_a < doc_b) AND {alike}")
+    left = members.select(F.col("group").alias("a"), *[F.col(c).alias(f"{c}_a") for c in kept])
+    right = members.select(F.col("group").alias("b"), *[F.col(c).alias(f"{c}_b") for c in kept])
+    across = pairs.join(left, "a").join(right, "b").where(f"label_a <> label_b AND {alike}")
+    return within.select("doc_a", "doc_b").union(across.select("doc_a", "doc_b")).select(
+        F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")
+    ).distinct()
