@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -85,6 +86,26 @@ def test_near_duplicates_link_through_any_member_of_a_group(spark):
     assert got == {i: i - i % 3 for i in range(120)}
 
 
+def test_near_duplicates_among_many_edited_copies_of_one_text(spark):
+    """Made-up copies with words replaced here and there, on both sides of the least similarity."""
+    rng, texts = np.random.default_rng(5), []
+    for i in range(80):
+        words = [f"b{j}" for j in range(150)]
+        for k in rng.choice(150, size=i % 8, replace=False):
+            words[k] = f"n{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(146)} for t in texts[7::8] + texts[6::8]]
+    component = list(range(len(sets)))
+    for _ in sets:
+        for a, b in itertools.combinations(range(len(sets)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                component[a] = component[b] = min(component[a], component[b])
+    df = spark.createDataFrame(list(enumerate(texts[7::8] + texts[6::8])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccardjoin.near_duplicates(df).collect()}
+    assert got == dict(enumerate(component))
+    assert len(set(component)) > 10
+
+
 @pytest.mark.parametrize("bucket_rows", [2000, 1])
 def test_repeated_windows_match_a_count_of_all(docs, rows, nothing, monkeypatch, bucket_rows):
     monkeypatch.setattr(repeats, "BUCKET_ROWS", bucket_rows)
@@ -262,6 +283,34 @@ def test_rare_languages_have_their_own_limit(spark, monkeypatch):
     assert (got["lang_pred"] == "yy").all() and not got["rejected"].any()
 
 
+def test_a_model_of_many_languages_holds_the_strings_of_each_only(spark):
+    """A hundred invented languages of three words each."""
+    rng = random.Random(8)
+    words = [["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(3)] for _ in range(100)]
+    data = [(" ".join(rng.choices(own, k=30)), f"l{i:02}") for i, own in enumerate(words) for _ in range(4)]
+    df = spark.createDataFrame(data, "text string, lang string")
+    model = langid.train(df)
+    got = df.select("lang", langid.language_of(model, F.col("text"))["lang_pred"].alias("pred")).toPandas()
+    assert (got["lang"] == got["pred"]).all()
+    assert sum(len(level.keys) for levels in model.levels for level in levels) < 100 * 4 * 40
+
+
+def test_rare_strings_left_out_still_shape_the_smoothing(spark, monkeypatch):
+    """After each context, probabilities add up to one, with and without rare strings in the model."""
+    rng = random.Random(9)
+    df = spark.createDataFrame([("".join(rng.choices("aaaabbcd ", k=500)), "xx")], "text string, lang string")
+    letters = np.unique(langid.packed_strings(["abcd "])[0] & np.uint64(0xFFFF))
+    discounts = []
+    for most in (2_000_000, 100):
+        monkeypatch.setattr(langid, "MOST_STRINGS", most)
+        levels = langid.train(df).levels[0]
+        context = langid.packed_strings(["aab"])[0][2] << np.uint64(16)
+        assert np.exp(langid._log_probabilities(levels, context | letters)).sum() == pytest.approx(1, abs=0.01)
+        counts = spark.createDataFrame([("xx", i, n) for i, n in enumerate([1, 1, 1, 2, 900])], "lang string, string long, n long")
+        discounts.append({r.discount for r in langid._statistics(counts).where("length = 4").collect()})
+    assert discounts == [{0.6}, {0.6}]
+
+
 def test_importance_sample_prefers_the_target(spark):
     data = [(i, ("good fine words here " if i % 2 else "bad spam spam junk ") * 20) for i in range(200)] + [(200, None)]
     df = spark.createDataFrame(data, "doc_id long, text string")
