@@ -7,6 +7,7 @@ that cannot hold them, and one of all documents takes stripes in parallel.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -34,6 +35,9 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
+#: Words encoded in one call, which takes some hundred bytes for each of their letters.
+LEARNT_AT_ONCE = 5000
+
 
 class WordEncoder:
     """Ids of whole texts, encoding each distinct word once.
@@ -44,6 +48,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already; threads only take memory
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -91,7 +96,9 @@ class WordEncoder:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = words
-        self._learn(list(new))
+        new = list(new)
+        for a in range(0, len(new), LEARNT_AT_ONCE):
+            self._learn(new[a : a + LEARNT_AT_ONCE])
         return [self._ids([t])[0].tobytes() if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, split, strict=True)]
 
 
