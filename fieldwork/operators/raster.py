@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions import geo
+from fieldwork.session import in_small_batches
 
 BLOCK = 256
 BASE_ZOOM = 13
@@ -25,7 +26,7 @@ GRID_DEGREES = 0.25  # cell size of the grid that pairs blocks with areas of int
 
 def scene_blocks(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
     """Blocks with a repeated block used once, joined to their scene's grid description."""
-    uniq = blocks.dropDuplicates(["scene_id", "block_col", "block_row"])
+    uniq = in_small_batches(blocks).dropDuplicates(["scene_id", "block_col", "block_row"])
     grid = scenes.select(
         "scene_id", "crs", "origin_x", "origin_y", "cell_width", "cell_height", "cols", "rows", "nodata"
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fieldwork.session import in_small_batches
+
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -116,4 +118,5 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return in_small_batches(table) if "cells" in table.columns else table

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.session import in_small_batches
 
 TILES = "scene_id long, tile_x long, tile_y long, cells array<double>, layer_name string, zoom int"
 
@@ -33,7 +34,7 @@ def write_tiles(tiles: DataFrame, path: str, layers: DataFrame, zooms: Iterable[
 
 def read_tiles(spark: SparkSession, path: str, layer: str | None = None, zoom: int | None = None) -> DataFrame:
     """Read stored tiles; ``layer`` and ``zoom`` become partition filters that skip other folders."""
-    df = spark.read.schema(TILES).parquet(path).where("tile_x IS NOT NULL")  # a schema, else a layer 007 would be 7
+    df = in_small_batches(spark.read.schema(TILES).parquet(path)).where("tile_x IS NOT NULL")  # a schema, else a layer 007 would be 7
     if layer is not None:
         df = df.where(F.col("layer_name") == layer)
     if zoom is not None:

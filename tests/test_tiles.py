@@ -228,3 +228,21 @@ def test_blocks_outside_all_areas_do_not_move(spark, small):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     counted = plans.aoi_class_counts(spark, small)
     assert counted.agg(F.sum("cells")).first()[0] > 0
+
+
+READS_BLOCKS = ["aoi_class_counts"]
+
+
+@pytest.mark.parametrize("query", READS_BLOCKS)
+def test_parquet_blocks_are_decoded_a_few_at_a_time(spark, scratch, query):
+    placed = made_up_map(spark, "EPSG:4326", (-95.5, 30.0), 0.001, 300, 300)[1].withColumnRenamed("id", "scene_id")
+    placed.select("scene_id", *ts.PLACE, "cells").write.parquet(f"{scratch}/raster_blocks.parquet")
+    scene = placed.select("scene_id", F.lit("made up").alias("layer_name"), *ts.GRID, F.lit(2019).alias("year"))
+    scene.distinct().write.parquet(f"{scratch}/raster_scenes.parquet")
+    ring = "array(struct(-95.45D AS x, 29.9D AS y), struct(-95.4D AS x, 29.9D AS y), struct(-95.4D AS x, 29.95D AS y))"
+    area = spark.range(1).selectExpr("id AS aoi_id", "'a' AS name", "'EPSG:4326' AS crs", f"{ring} AS ring")
+    area.write.parquet(f"{scratch}/aoi_shapes.parquet")
+    rows_at_once = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.unset(rows_at_once)
+    assert getattr(plans, query)(spark, scratch).count() > 0
+    assert int(spark.conf.get(rows_at_once)) * 256 * 256 * 8 <= 32 << 20
