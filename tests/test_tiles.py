@@ -230,7 +230,15 @@ def test_blocks_outside_all_areas_do_not_move(spark, small):
     assert counted.agg(F.sum("cells")).first()[0] > 0
 
 
-READS_BLOCKS = ["aoi_class_counts", "mask_to_areas", "pyramid_mode", "pyramid_nearest", "raster_cells", "raster_pyramid_job"]
+READS_BLOCKS = [
+    "aoi_class_counts",
+    "mask_to_areas",
+    "pyramid_mode",
+    "pyramid_nearest",
+    "raster_cells",
+    "raster_pyramid_job",
+    "reproject_web_mercator",
+]
 
 
 @pytest.mark.parametrize("query", READS_BLOCKS)
