@@ -238,6 +238,7 @@ READS_BLOCKS = [
     "raster_cells",
     "raster_pyramid_job",
     "reproject_web_mercator",
+    "scene_class_counts",
 ]
 
 
