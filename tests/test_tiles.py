@@ -239,6 +239,7 @@ READS_BLOCKS = [
     "raster_pyramid_job",
     "reproject_web_mercator",
     "scene_class_counts",
+    "tile_layout",
 ]
 
 
