@@ -240,6 +240,7 @@ READS_BLOCKS = [
     "reproject_web_mercator",
     "scene_class_counts",
     "tile_layout",
+    "tiles_for_layer_zoom",
 ]
 
 
