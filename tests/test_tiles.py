@@ -241,6 +241,7 @@ READS_BLOCKS = [
     "scene_class_counts",
     "tile_layout",
     "tiles_for_layer_zoom",
+    "tiles_to_cells",
 ]
 
 
