@@ -16,15 +16,21 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+BATCH_BYTES = 256 << 20  # of the Parquet files that one micro-batch takes
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Table ``name`` read as a stream of arriving Parquet files, with its declared schema.
 
+    A micro-batch takes waiting files up to a total size, at least one. Each batch has a fixed cost, and state
+    to look through, so many small files that wait together must not be a batch each.
+
     A table stored as a folder of part files is watched as that folder: each new part file
     is new input. A table stored as one file is read from its folder with a filter on its
     exact name.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     folder, file_name = posixpath.split(path)

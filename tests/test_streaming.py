@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fieldwork.operators import similarity as sim
+from fieldwork.plans import streaming as plans
 from fieldwork.sources.neighbours import read_neighbours, write_neighbours
 from fieldwork.sources.tables import SCHEMAS, read_table
 from fieldwork.streaming import ingest as sti
@@ -118,3 +119,15 @@ def test_one_items_neighbours_are_read_without_the_others(spark, scratch):
         meta = pq.ParquetFile(file).metadata
         ranges += [meta.row_group(i).column(0).statistics for i in range(meta.num_row_groups)]
     assert len(ranges) > 4 and sum(r.min <= 70 <= r.max for r in ranges) <= 2
+
+
+def _waiting_files(spark, folder, files=5):
+    """Ratings made up for the test, one small file each time they landed."""
+    row = "id % 7 AS user_id, id % 11 AS item_id, double(id % 5) AS rating, timestamp_seconds(id) AS rated_at, timestamp_seconds(id) AS loaded_at, 'made up' AS source"
+    spark.range(0, 100, 1, files).selectExpr(*row.split(", ")).write.parquet(f"{folder}/user_ratings.parquet")
+
+
+def test_dedup_takes_small_waiting_files_in_one_batch(spark, scratch):
+    _waiting_files(spark, scratch)
+    assert plans.stream_dedup_ratings(spark, scratch, f"{scratch}/out").count() == 100
+    assert [f for f in os.listdir(f"{scratch}/out/_checkpoint/commits") if f.isdigit()] == ["0"]
