@@ -131,3 +131,9 @@ def test_dedup_takes_small_waiting_files_in_one_batch(spark, scratch):
     _waiting_files(spark, scratch)
     assert plans.stream_dedup_ratings(spark, scratch, f"{scratch}/out").count() == 100
     assert [f for f in os.listdir(f"{scratch}/out/_checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_similarity_takes_small_waiting_files_in_one_batch(spark, scratch):
+    _waiting_files(spark, scratch)
+    assert plans.stream_item_similarity(spark, scratch, f"{scratch}/out").count() == 55
+    assert os.listdir(f"{scratch}/out/pair_sums") == ["0-0"]
