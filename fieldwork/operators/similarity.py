@@ -335,11 +335,18 @@ def predicted_ratings(
     """The rows of ``unseen(user_id, item_id, rating)`` with ``predicted``, learnt from the ratings in ``known`` alone.
 
     The prediction is the mean of the user's known ratings of similar items, weighted by similarity, and
-    null without any. Each rating to predict meets the item's neighbours, then the user's ratings of those,
-    so no user's ratings are paired with each other.
+    null without any. A user's items meet in pairs, as they do to score the items, and only then the similar
+    ones are kept. A popular item has more neighbours than its raters have ratings, so meeting those first
+    would grow with the square of the table.
     """
-    asked = unseen.select("user_id", F.col("item_id").alias("candidate")).distinct()
-    near = asked.join(_similar_both_ways(known, min_score, min_strength), "candidate")
-    evidence = near.join(rating_stats(known), ["user_id", "item_id"]).groupBy("user_id", F.col("candidate").alias("item_id"))
-    predicted = evidence.agg((F.sum(F.col("score") * F.col("s")) / F.sum(F.col("score") * F.col("n"))).alias("predicted"))
+    asked = unseen.select("user_id", "item_id").distinct().withColumn("asked", F.lit(True))
+    rows = rating_stats(known).join(asked, ["user_id", "item_id"], "full").select("user_id", "item_id", "n", "s", "asked")
+    pairs = _salted_user_pairs(rows, ["n", "s", "asked"], SALT_ROWS)
+    useful = pairs.where("asked_a AND n_b IS NOT NULL OR asked_b AND n_a IS NOT NULL")
+    similar = item_similarities(known).where(passes(F.col("score"), F.col("strength"), min_score, min_strength))
+    sides = "inline(array(struct(item_a AS item_id, asked_a AS asked, n_b AS n, s_b AS s), struct(item_b AS item_id, asked_b AS asked, n_a AS n, s_a AS s)))"
+    evidence = useful.join(similar.select("item_a", "item_b", "score"), ["item_a", "item_b"]).select("user_id", "score", F.expr(sides))
+    predicted = evidence.where("asked AND n IS NOT NULL").groupBy("user_id", "item_id").agg(
+        (F.sum(F.col("score") * F.col("s")) / F.sum(F.col("score") * F.col("n"))).alias("predicted")
+    )
     return unseen.join(predicted, ["user_id", "item_id"], "left").select("user_id", "item_id", "rating", "predicted")

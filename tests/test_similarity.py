@@ -163,3 +163,30 @@ def test_recommendations_use_own_ratings_of_similar_items(spark):
     rows = [(u, i, 4.0) for u in range(60) for i in (1, 2)] + [(100, 1, 5.0), (100, 1, 2.0), (101, 1, 3.0), (101, 2, None)]
     got = sim.recommendations(spark.createDataFrame(rows, "user_id long, item_id long, rating double")).collect()
     assert [tuple(r) for r in got] == [(100, 1, 2, 3.5, 2)]
+
+
+def _most_joined_rows(df) -> int:
+    """Rows that the largest inner join of ``df`` made when it ran."""
+    df.collect()
+    most, open_nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while open_nodes:
+        node = open_nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            open_nodes.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            open_nodes.append(node.plan())
+        if name.endswith("JoinExec") and node.joinType().toString() == "Inner":
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        open_nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_predictions_do_not_meet_all_neighbours_of_a_popular_item(spark):
+    """Ratings made up for the test: item 0 is similar to 60 items, and 500 users with one other rating ask for it."""
+    schema = "user_id long, item_id long, rating double"
+    teachers = [(1000 + i, item, 4.0) for i in range(1, 61) for item in (0, i)]
+    known = spark.createDataFrame(teachers + [(u, 1 + u % 60, 3.0) for u in range(500)], schema)
+    found = sim.predicted_ratings(known, spark.createDataFrame([(u, 0, 5.0) for u in range(500)], schema), 0.5, 0)
+    assert {(r.user_id, r.predicted) for r in found.collect()} == {(u, 3.0) for u in range(500)}
+    assert _most_joined_rows(found) < 5000
