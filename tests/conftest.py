@@ -18,6 +18,11 @@ os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("P
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
+def pytest_collection_modifyitems(items):
+    """Run the pipeline's tests first: they look for leftovers in the shared folder, where single operators leave tables."""
+    items.sort(key=lambda item: item.path.name != "test_pipeline.py")
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
