@@ -1,7 +1,7 @@
 """Find documents that hold benchmark items, also reworded ones, by latent semantic retrieval.
 
-Passages are weighted by TF-IDF and projected on the leading singular vectors of a sample of them,
-found by a randomised decomposition whose products Spark sums over partitions. Every passage of
+Passages are weighted by TF-IDF and projected on the leading singular vectors of all of them,
+found by a randomised decomposition whose product Spark sums over partitions. Every passage of
 every document is compared with all items there, long items piece by piece. What is close is aligned
 with the whole item word by word: the longest common subsequence has to cover most of the item and of its last sentence, which holds the answer.
 """
@@ -25,8 +25,8 @@ from fieldwork.llm.textcodes import text_slices, words_of
 #: Words between the starts of passages; a passage has twice as many.
 STEP = 16
 DIMENSIONS = 128
-#: Documents, about, whose passages the singular vectors are fitted on, besides the items.
-FITTED_TEXTS = 2000
+#: The singular vectors are fitted on all documents and items; more documents than this weigh as much as this many.
+WEIGHT_OF_TEXTS = 2000
 #: Most words of a piece that a longer item is searched by.
 PIECE = 64
 #: Items, and characters of them, searched in one pass over the documents.
@@ -97,7 +97,7 @@ def _known_sums(table: np.ndarray, term: np.ndarray, starts: np.ndarray) -> np.n
 
 
 def _fit(docs: DataFrame, items: list[str]) -> LatentSpace:
-    """Weights from all documents, axes from the items and a sample of the documents."""
+    """Weights and axes from all documents and the items."""
     column = pa.array(items)
     terms = np.unique(words_of(column, lower=True).codes)
 
@@ -129,25 +129,24 @@ def _fit(docs: DataFrame, items: list[str]) -> LatentSpace:
             out[t] = sums[block[order[a:b]]].sum(axis=0) * weights[t]
         return out
 
-    share = min(1.0, FITTED_TEXTS / max(docs.count(), 1))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     axes = np.linalg.qr(np.random.default_rng(5).standard_normal((len(terms), min(DIMENSIONS + 16, len(terms)))))[0]
-    for _ in range(2):
-        now = axes.astype(np.float32)
-
-        def partial(batches: Iterator[pa.RecordBatch], now: np.ndarray = now) -> Iterator[pa.RecordBatch]:
-            total = sum((product(batch.column(0), now) for batch in text_slices(batches)), np.zeros(now.shape))
-            for a in range(0, len(total), 1000):
-                part = total[a : a + 1000]
-                rows = pa.ListArray.from_arrays(pa.array(np.arange(0, part.size + 1, part.shape[1], dtype=np.int32)), pa.array(part.ravel()))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(a, a + len(part))), rows], names=["term", "v"])
-
-        summed = sample.mapInArrow(partial, "term long, v array<double>").groupBy("term").agg(Summarizer.sum(array_to_vector("v")).alias("v"))
-        whole = len(items) * product(column, now)  # items weigh as much as the sample or more
-        rows = summed.select("term", vector_to_array("v").alias("v")).toPandas()
-        if len(rows):
-            whole[rows["term"]] += np.stack(rows["v"])
-        axes, inner = np.linalg.qr(whole)[0], axes.T @ whole
+    for _ in range(2):  # the items' own directions, from which one pass over the documents is enough
+        axes = np.linalg.qr(product(column, axes.astype(np.float32)))[0]
+    now = axes.astype(np.float32)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((product(batch.column(0), now) for batch in text_slices(batches)), np.zeros(now.shape))
+        for a in range(0, len(total), 1000):
+            part = total[a : a + 1000]
+            rows = pa.ListArray.from_arrays(pa.array(np.arange(0, part.size + 1, part.shape[1], dtype=np.int32)), pa.array(part.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(a, a + len(part))), rows], names=["term", "v"])
+
+    summed = texts.mapInArrow(partial, "term long, v array<double>").groupBy("term").agg(Summarizer.sum(array_to_vector("v")).alias("v"))
+    whole = len(items) * product(column, now)  # items weigh as much as the documents or more
+    rows = summed.select("term", vector_to_array("v").alias("v")).toPandas()
+    if len(rows):
+        whole[rows["term"]] += min(1.0, WEIGHT_OF_TEXTS / max(docs.count(), 1)) * np.stack(rows["v"])
+    axes, inner = np.linalg.qr(whole)[0], axes.T @ whole
     # A'A is about whole inner^-1 whole'; its leading eigenvectors are the right singular vectors of A
     small = axes.T @ whole
     _, turn = np.linalg.eigh(small @ np.linalg.pinv((inner + inner.T) / 2) @ small.T)

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -399,3 +400,25 @@ def test_benchmark_items_of_any_length_are_found(spark, monkeypatch):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
     got = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i + x, i) for i in items for x in (0, 100)}
+
+
+def test_latent_directions_come_from_all_documents(spark):
+    """They are the eigenvectors of all weighted passages of 5000 made-up texts, not of some of them."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(6)]
+    texts = [" ".join(rng.choices(words, [i % 7 + 1, 1, 2, 3, i % 3 + 1, 1], k=12)) for i in range(5000)]
+    items = [" ".join(words)]
+    space = decontamination._fit(spark.createDataFrame([(t,) for t in texts], "text string"), items)
+    codes = [decontamination.words_of(pa.array([w]), lower=True).codes[0] for w in words]
+    place = dict(zip(words, np.searchsorted(space.terms, codes).tolist(), strict=True))
+
+    def product(some: list[str]) -> np.ndarray:
+        passages = np.zeros((len(some), len(words)))
+        for row, text in zip(passages, some, strict=True):
+            for w in text.split():
+                row[place[w]] += space.weights[place[w]]
+        return passages.T @ passages
+
+    whole = product(items) + product(texts) * decontamination.WEIGHT_OF_TEXTS / len(texts)
+    turned = space.axes.T @ whole @ space.axes
+    assert np.abs(turned - np.diag(np.diag(turned))).max() < 1e-4 * turned.max()
