@@ -22,9 +22,6 @@ from fieldwork.llm.storage import free_memory, in_small_batches
 from fieldwork.llm.textcodes import text_slices
 
 ORDER = 4
-#: Strings rarer than one in this many of their language and length are not sent to the tasks, which
-#: bounds a model's size. They still count in discounts and contexts, and get the lower order's estimate.
-MOST_STRINGS = 2_000_000
 #: Log probability of a letter that a language does not have.
 FLOOR = -14.0
 #: Training texts of each language scored to calibrate rejection, about; all of a language with fewer.
@@ -124,10 +121,10 @@ class LanguageModel:
 
 
 def _statistics(counts: DataFrame) -> DataFrame:
-    """``lang, length, string, n, after, discount`` from the counts of the longest strings, over all of them.
+    """``lang, length, string, n, after, discount`` of every string, from the counts of the longest ones.
 
     A shorter string counts the different letters seen before it. ``after`` is the sum of ``n`` over
-    all strings with the same context. Rare strings are left out last, so they shape every number here.
+    all strings with the same context. There are as many rows as different strings, however long the texts.
     """
     parts = []
     for length in range(ORDER, 0, -1):
@@ -136,12 +133,11 @@ def _statistics(counts: DataFrame) -> DataFrame:
             counts = counts.groupBy("lang", shorter.alias("string")).agg(F.count("*").alias("n"))
         once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
         discount = F.when(once > 0, once / (once + 2 * twice)).otherwise(0.5)
-        whole = counts.groupBy("lang").agg(F.sum("n").alias("total"), discount.alias("discount"))
+        whole = counts.groupBy("lang").agg(discount.alias("discount"))
         context = F.shiftrightunsigned("string", 16).alias("context")
         contexts = counts.groupBy("lang", context).agg(F.sum("n").alias("after"))
-        kept = counts.join(whole, "lang").where(F.col("n") * MOST_STRINGS > F.col("total"))
-        kept = kept.select("*", context).join(contexts, ["lang", "context"])
-        parts.append(kept.select("lang", F.lit(length).alias("length"), "string", "n", "after", "discount"))
+        described = counts.join(whole, "lang").select("*", context).join(contexts, ["lang", "context"])
+        parts.append(described.select("lang", F.lit(length).alias("length"), "string", "n", "after", "discount"))
     return reduce(DataFrame.union, parts)
 
 

@@ -296,20 +296,18 @@ def test_a_model_of_many_languages_holds_the_strings_of_each_only(spark):
     assert sum(len(level.keys) for levels in model.levels for level in levels) < 100 * 4 * 40
 
 
-def test_rare_strings_left_out_still_shape_the_smoothing(spark, monkeypatch):
-    """After each context, probabilities add up to one, with and without rare strings in the model."""
+def test_rare_strings_left_out_still_shape_the_smoothing(spark):
+    """After each context, probabilities add up to one, and no string is too rare for the model."""
     rng = random.Random(9)
     df = spark.createDataFrame([("".join(rng.choices("aaaabbcd ", k=500)), "xx")], "text string, lang string")
     letters = np.unique(langid.packed_strings(["abcd "])[0] & np.uint64(0xFFFF))
-    discounts = []
-    for most in (2_000_000, 100):
-        monkeypatch.setattr(langid, "MOST_STRINGS", most)
-        levels = langid.train(df).levels[0]
-        context = langid.packed_strings(["aab"])[0][2] << np.uint64(16)
-        assert np.exp(langid._log_probabilities(levels, context | letters)).sum() == pytest.approx(1, abs=0.01)
-        counts = spark.createDataFrame([("xx", i, n) for i, n in enumerate([1, 1, 1, 2, 900])], "lang string, string long, n long")
-        discounts.append({r.discount for r in langid._statistics(counts).where("length = 4").collect()})
-    assert discounts == [{0.6}, {0.6}]
+    levels = langid.train(df).levels[0]
+    context = langid.packed_strings(["aab"])[0][2] << np.uint64(16)
+    assert np.exp(langid._log_probabilities(levels, context | letters)).sum() == pytest.approx(1, abs=0.01)
+    for most in (900, 9_000_000):
+        counts = spark.createDataFrame([("xx", i, n) for i, n in enumerate([1, 1, 1, 2, most])], "lang string, string long, n long")
+        found = langid._statistics(counts).where("length = 4").collect()
+        assert sorted(r.n for r in found) == [1, 1, 1, 2, most] and {r.discount for r in found} == {0.6}
 
 
 def test_importance_sample_prefers_the_target(spark):
