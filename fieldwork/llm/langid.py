@@ -3,7 +3,7 @@
 Spark counts the four-character strings of every language over all training texts, and derives
 from them the counts, discounts and context sums of all lower orders. Each language and order has
 one sorted array of packed strings beside their log probabilities. A text gets the language in which it has the lowest cross-entropy
-a character; what fits none of them well, by a limit calibrated on training texts, is rejected.
+a character; what fits none of them well, by a limit calibrated on all training texts, is rejected.
 """
 
 from __future__ import annotations
@@ -18,14 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import free_memory, in_small_batches
+from fieldwork.llm.storage import free_memory, in_small_batches, stored
 from fieldwork.llm.textcodes import text_slices
 
 ORDER = 4
 #: Log probability of a letter that a language does not have.
 FLOOR = -14.0
-#: Training texts of each language scored to calibrate rejection, about; all of a language with fewer.
-CALIBRATION_TEXTS = 1000
+#: Quantiles of the scores of training texts are off by at most one in this many of the texts.
+QUANTILE_ACCURACY = 10_000
+#: Least spread of a language's cross-entropy, and what the deviation of a text of one letter adds to it.
+LEAST_SPREAD, SHORT_TEXT = 0.02, 1.5
+#: Deviations that no language rejects.
+LEAST_DEVIATION = 6.0
 #: Characters of evidence that the score of a language weighs.
 EVIDENCE = 20
 
@@ -192,22 +196,33 @@ def train(docs: DataFrame) -> LanguageModel | None:
     models = {lang: _levels(rows) for lang, rows in kept.groupby("lang")}
     languages = sorted(models)
     model = LanguageModel(languages, [models[lang] for lang in languages])
-    sizes = labelled.groupBy("lang").agg((CALIBRATION_TEXTS / F.count("*") * (1 << 30)).alias("share"))
-    sample = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share"))
-    seen = sample.select("lang", language_of(model, F.col("text")).alias("m")).select("lang", "m.*").where("length > 0").toPandas()
-    model.expected = np.zeros((len(languages), 3))
-    for i, lang in enumerate(languages):
-        own = seen[(seen["lang"] == lang) & (seen["lang_pred"] == lang)]
-        mean = own["entropy"].median() if len(own) else seen["entropy"].median() if len(seen) else 0.0
-        spread = max((own["entropy"] - mean).abs().mean() if len(own) else 0.0, 0.02)
-        off = (own["entropy"] - mean) / _allowance(own["length"], spread)
-        model.expected[i] = mean, spread, max(6.0, 2 * off.quantile(0.999) if len(own) else 6.0)
+    scored = labelled.select("lang", language_of(model, F.col("text")).alias("m")).where("m.length > 0")
+    model.expected = _expected(stored(scored.select("lang", "m.lang_pred", "m.entropy", "m.length"), "scored"), languages)
     return model
 
 
+def _expected(scored: DataFrame, languages: list[str]) -> np.ndarray:
+    """Per language the median cross-entropy of its texts in ``scored``, its spread and the most allowed deviation.
+
+    ``scored(lang, lang_pred, entropy, length)`` are training texts; those taken for another language do not count.
+    """
+    own = scored.where("lang = lang_pred")
+    usual = own.groupBy("lang").agg(F.percentile_approx("entropy", 0.5, QUANTILE_ACCURACY).alias("mean"))
+    strayed = F.greatest(F.avg(F.abs(F.col("entropy") - F.col("mean"))), F.lit(LEAST_SPREAD))
+    usual = own.join(F.broadcast(usual), "lang").groupBy("lang", "mean").agg(strayed.alias("spread"))
+    off = (F.col("entropy") - F.col("mean")) / (F.col("spread") + SHORT_TEXT / F.sqrt("length"))
+    most = F.greatest(2 * F.percentile_approx(off, 0.999, QUANTILE_ACCURACY), F.lit(LEAST_DEVIATION))
+    usual = own.join(F.broadcast(usual), "lang").groupBy("lang", "mean", "spread").agg(most.alias("most"))
+    found = {r["lang"]: (r["mean"], r["spread"], r["most"]) for r in usual.collect()}
+    if len(found) < len(languages):
+        middle = scored.agg(F.percentile_approx("entropy", 0.5, QUANTILE_ACCURACY)).first()[0] or 0.0
+        found = dict.fromkeys(languages, (middle, LEAST_SPREAD, LEAST_DEVIATION)) | found
+    return np.array([found[lang] for lang in languages])
+
+
 def _allowance(length, spread):
     """How far the cross-entropy of a text of some length strays from the mean of its language."""
-    return spread + 1.5 / np.sqrt(np.maximum(length, 1))
+    return spread + SHORT_TEXT / np.sqrt(np.maximum(length, 1))
 
 
 def language_of(model: LanguageModel | None, text: Column) -> Column:

@@ -272,9 +272,8 @@ def test_language_models_tell_languages_apart(spark, nothing):
     assert langid.train(nothing) is None
 
 
-def test_rare_languages_have_their_own_limit(spark, monkeypatch):
+def test_rare_languages_have_their_own_limit(spark):
     """Two invented languages; the rare one has letters in random order, which are harder to predict."""
-    monkeypatch.setattr(langid, "CALIBRATION_TEXTS", 20)
     rng = random.Random(6)
     data = [(" ".join(rng.choice(["tala", "mira", "sola", "lima"]) for _ in range(20)), "xx") for _ in range(3000)]
     data += [("".join(rng.choice("bcdfghjkpq") for _ in range(2000)), "yy") for _ in range(8)]
@@ -310,6 +309,16 @@ def test_rare_strings_left_out_still_shape_the_smoothing(spark):
         assert sorted(r.n for r in found) == [1, 1, 1, 2, most] and {r.discount for r in found} == {0.6}
 
 
+def test_rejection_limits_come_from_all_training_texts(spark):
+    """One odd text in a hundred made-up ones, among thousands, sets the limit of its language."""
+    scored = [("xx", "xx", 2.0 + (i % 3 - 1) * 0.01 + (i % 100 == 7), 400) for i in range(5000)] + [("xx", "yy", 9.0, 400)]
+    df = spark.createDataFrame(scored, "lang string, lang_pred string, entropy double, length long")
+    own = np.array([e for _, pred, e, _ in scored if pred == "xx"])
+    spread = max(np.abs(own - 2.0).mean(), langid.LEAST_SPREAD)
+    most = 2 * np.quantile((own - 2.0) / (spread + 1.5 / 20), 0.999)
+    assert langid._expected(df, ["xx", "zz"]) == pytest.approx(np.array([(2.0, spread, most), (2.0, 0.02, 6.0)]), rel=0.02)
+
+
 def test_importance_sample_prefers_the_target(spark):
     data = [(i, ("good fine words here " if i % 2 else "bad spam spam junk ") * 20) for i in range(200)] + [(200, None)]
     df = spark.createDataFrame(data, "doc_id long, text string")
