@@ -15,6 +15,8 @@ Scale notes:
   side keeps one salt per item, so each pair is made once and no task holds more than about
   ``n · salt_rows`` pairs of one user. Which users are heavy is a small aggregate that
   adaptive execution broadcasts when it is small and shuffles when it is not.
+- Pairs take far more room than the ratings they come from. The join has as many tasks as the number
+  of pairs asks for, since tasks sized by the ratings would each need more memory the larger the table.
 - Pair sums use partial (map-side) aggregation, so the blockbuster item's pairs are reduced
   before the shuffle.
 - The one-item path joins only the item's raters with their other ratings, instead of scoring
@@ -23,6 +25,8 @@ Scale notes:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ SCORE_THRESHOLD = 0.97  # a neighbour needs a score strictly above this
 STRENGTH_THRESHOLD = 50  # and strictly more co-rating pairs than this
 TOP_K = 10
 SALT_ROWS = 2000  # items per user above which the user's pairs are split over salts
+PAIRS_PER_TASK = 1_000_000  # about; a task that sums up pairs holds some 100 bytes for each
 
 
 def rating_rows(ratings: DataFrame) -> DataFrame:
@@ -62,6 +67,13 @@ def rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _pair_tasks(rows: DataFrame) -> int:
+    """Tasks to pair the rows of each user in, at ``PAIRS_PER_TASK`` each; one number reaches the driver."""
+    users = rows.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = users.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0
+    return math.ceil(pairs / PAIRS_PER_TASK)
+
+
 def _salted_user_pairs(rows: DataFrame, payload: list[str], salt_rows: int) -> DataFrame:
     """Pairs of rows of the same user with ``a.item_id < b.item_id``, split for heavy users.
 
@@ -83,6 +95,9 @@ def _salted_user_pairs(rows: DataFrame, payload: list[str], salt_rows: int) -> D
     b = right.select(
         "user_id", "_salt", F.col("item_id").alias("item_b"), *[F.col(c).alias(f"{c}_b") for c in payload]
     )
+    tasks = _pair_tasks(rows)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        a, b = (side.repartition(tasks, "user_id", "_salt") for side in (a, b))
     return a.join(b, ["user_id", "_salt"]).where(F.col("item_a") < F.col("item_b")).drop("_salt")
 
 

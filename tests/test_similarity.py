@@ -190,3 +190,12 @@ def test_predictions_do_not_meet_all_neighbours_of_a_popular_item(spark):
     found = sim.predicted_ratings(known, spark.createDataFrame([(u, 0, 5.0) for u in range(500)], schema), 0.5, 0)
     assert {(r.user_id, r.predicted) for r in found.collect()} == {(u, 3.0) for u in range(500)}
     assert _most_joined_rows(found) < 5000
+
+
+def test_tasks_that_pair_items_grow_with_the_pairs(spark, monkeypatch):
+    """60 made-up users with 20 items each have 12,000 pairs, for tasks of about 400."""
+    df = spark.createDataFrame([(u, i, 1.0 + (u + i) % 5) for u in range(60) for i in range(20)], SCHEMA)
+    whole = {tuple(r) for r in sim.item_similarities(df).collect()}
+    monkeypatch.setattr(sim, "PAIRS_PER_TASK", 400)
+    assert sim.co_ratings(df).rdd.getNumPartitions() == 30
+    assert {tuple(r) for r in sim.item_similarities(df).collect()} == whole
