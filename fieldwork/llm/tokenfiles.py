@@ -147,13 +147,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents of ``write_token_files`` with ``start`` counted over all files.
 
-    Only one row a block is summed up in order; filters on ``doc_id`` reach the ORC reader.
+    Only one row a block is summed up in order, and sent to where the ids are; filters on ``doc_id`` reach the ORC reader.
     """
     rows = spark.read.schema("doc_id long, block int, start long, n_tokens long, tokens array<int>").orc(path)
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("block").agg(F.sum("n_tokens").alias("_n"))
     blocks = blocks.select("block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return rows.join(blocks, "block").select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "tokens")
+    return rows.join(F.broadcast(blocks), "block").select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "tokens")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ def test_pipeline_keeps_clean_documents(spark, scratch, kind):
     rows = [] if kind == "empty" else made_up(kind == "labelled")
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, "what is the capital of the invented country of Zorvania answer Quill")], BENCHMARK).write.parquet(f"{scratch}/benchmark.parquet")
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     found = corpus_pipeline.run(spark, scratch)
     assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     ids = {r.doc_id for r in found.collect()}
     assert ids >= (set() if kind == "empty" else set(range(60))) and 100 not in ids
-    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
-    assert not [f for f in os.listdir(folder) if f.startswith(("described-", "elements-", "labels-"))]
+    assert not [f for f in set(os.listdir(folder)) - before if f.startswith(("described-", "elements-", "labels-"))]
