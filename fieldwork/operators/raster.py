@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions import geo
-from fieldwork.session import in_small_batches
+from fieldwork.session import in_small_batches, stored
 
 BLOCK = 256
 BASE_ZOOM = 13
@@ -25,12 +25,19 @@ GRID_DEGREES = 0.25  # cell size of the grid that pairs blocks with areas of int
 
 
 def scene_blocks(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Blocks with a repeated block used once, joined to their scene's grid description."""
-    uniq = in_small_batches(blocks).dropDuplicates(["scene_id", "block_col", "block_row"])
+    """Blocks with a repeated block used once, joined to their scene's grid description.
+
+    Repeated blocks are found from the blocks' places alone, and only their cells are sorted. Sorting those of
+    all blocks would fill the memory of every task. Blocks are then dealt out evenly, however few files hold them.
+    """
+    block = ["scene_id", "block_col", "block_row"]
+    repeated = stored(in_small_batches(blocks).groupBy(*block).count().where("count > 1").select(*block), "repeated-blocks")
+    once = blocks.join(repeated, block, "left_semi").dropDuplicates(block)
+    uniq = blocks.join(repeated, block, "left_anti").unionByName(once)
     grid = scenes.select(
         "scene_id", "crs", "origin_x", "origin_y", "cell_width", "cell_height", "cols", "rows", "nodata"
     )
-    return uniq.join(grid, "scene_id")
+    return uniq.repartition(*block).join(grid, "scene_id")
 
 
 def _present(value: Column) -> Column:

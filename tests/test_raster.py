@@ -90,6 +90,16 @@ def test_repeated_blocks_do_not_change_cells(spark, small):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
+def test_only_cells_of_repeated_blocks_are_sorted(spark, small):
+    """The one sort of cells is below the join that keeps repeated blocks."""
+    cells = rs.source_cells(rs.scene_blocks(read_table(spark, small, "raster_blocks"), read_table(spark, small, "raster_scenes")))
+    plan = cells._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftAnti" in plan
+    rest = plan[plan.index("LeftAnti") :]
+    kept = rest[: rest.index("SortAggregate")] if "SortAggregate" in rest else rest
+    assert plan.index("LeftAnti") < plan.index("SortAggregate") < plan.index("LeftSemi") and "Sort" not in kept
+
+
 def test_warp_values_occur_in_source_and_masked_cells_lie_in_areas(spark, small):
     warped = plans.reproject_web_mercator(spark, small)
     src = plans.raster_cells(spark, small)
