@@ -5,7 +5,8 @@ Data model:
 - placed blocks: up to 256 × 256 source cells in a row-major array ``cells`` with ``block_col,
   block_row, width, height``, and on each row the grid they lie on: ``crs, origin_x, origin_y,
   cell_width, cell_height, cols, rows, nodata``.
-- pieces: the part of a tile that comes from one place, ``tile_x, tile_y, x, y, width, cells``.
+- pieces: the part of a tile that comes from one place, ``tile_x, tile_y, x, y, width, cells``. Their cells
+  are compressed, since a shuffle holds many of them in memory; plain arrays are taken too.
 - tiles: ``tile_x, tile_y, cells`` with 65536 row-major doubles, null where absent.
 
 Each of them also carries key columns of the caller's choice, such as a scene, or a map and a year.
@@ -24,6 +25,7 @@ Scale notes:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -43,7 +45,7 @@ RESAMPLING = ("nearest", "mode", "mean")
 #: Zoom levels above a tile that one pass builds: its 256 cells a side halve eight times.
 LEVELS_AT_ONCE = 8
 
-_PIECE = "tile_x long, tile_y long, x int, y int, width int, cells array<double>"
+_PIECE = "tile_x long, tile_y long, x int, y int, width int, cells binary"
 _TILE = "tile_x long, tile_y long, cells array<double>"
 _DOUBLES = pa.list_(pa.float64())
 
@@ -54,7 +56,9 @@ Piece = tuple[int, int, int, int, np.ndarray]
 
 
 def _arrays(column: pa.Array) -> list[np.ndarray]:
-    """The arrays of a list column as doubles, with NaN for null."""
+    """The arrays of a list column, or of one made by :func:`_packed`, as doubles with NaN for null."""
+    if pa.types.is_binary(column.type):
+        return [np.frombuffer(zlib.decompress(column[i].as_buffer())) for i in range(len(column))]
     return [np.asarray(column[i].values.cast(pa.float64()).to_numpy(zero_copy_only=False)) for i in range(len(column))]
 
 
@@ -64,6 +68,11 @@ def _list_column(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, from_pandas=True)).cast(_DOUBLES)
 
 
+def _packed(arrays: list[np.ndarray]) -> pa.Array:
+    """Doubles as compressed bytes: a map's few classes take a small part of the room."""
+    return pa.array([zlib.compress(np.ascontiguousarray(a, np.float64), 1) for a in arrays], pa.binary())
+
+
 def _schema(df: DataFrame, keys: Sequence[str], more: str) -> StructType:
     return StructType([*df.select(*keys).schema.fields, *StructType.fromDDL(more).fields])
 
@@ -75,7 +84,7 @@ def _piece_batch(batch: pa.RecordBatch, keys: Sequence[str], row: int, pieces: l
     for name, kind, values in zip(("tile_x", "tile_y", "x", "y"), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), zip(*(p[:4] for p in pieces), strict=True), strict=True):
         columns[name] = pa.array(values, kind)
     columns["width"] = pa.array([p[4].shape[1] for p in pieces], pa.int32())
-    columns["cells"] = _list_column([p[4] for p in pieces])
+    columns["cells"] = _packed([p[4] for p in pieces])
     return pa.RecordBatch.from_pydict(columns)
 
 

@@ -245,8 +245,8 @@ READS_BLOCKS = [
 ]
 
 
-@pytest.mark.parametrize("query", READS_BLOCKS)
-def test_parquet_blocks_are_decoded_a_few_at_a_time(spark, scratch, query):
+def _store_made_up_map(spark, scratch):
+    """A made-up map and an area on it, as the tables that the queries read."""
     placed = made_up_map(spark, "EPSG:4326", (-95.5, 30.0), 0.001, 300, 300)[1].withColumnRenamed("id", "scene_id")
     placed.select("scene_id", *ts.PLACE, "cells").write.parquet(f"{scratch}/raster_blocks.parquet")
     scene = placed.select("scene_id", F.lit("made up").alias("layer_name"), *ts.GRID, F.lit(2019).alias("year"))
@@ -254,7 +254,25 @@ def test_parquet_blocks_are_decoded_a_few_at_a_time(spark, scratch, query):
     ring = "array(struct(-95.45D AS x, 29.9D AS y), struct(-95.4D AS x, 29.9D AS y), struct(-95.4D AS x, 29.95D AS y))"
     area = spark.range(1).selectExpr("id AS aoi_id", "'a' AS name", "'EPSG:4326' AS crs", f"{ring} AS ring")
     area.write.parquet(f"{scratch}/aoi_shapes.parquet")
+
+
+@pytest.mark.parametrize("query", READS_BLOCKS)
+def test_parquet_blocks_are_decoded_a_few_at_a_time(spark, scratch, query):
+    _store_made_up_map(spark, scratch)
     rows_at_once = "spark.sql.parquet.columnarReaderBatchSize"
     spark.conf.unset(rows_at_once)
     assert getattr(plans, query)(spark, scratch).count() > 0
     assert int(spark.conf.get(rows_at_once)) * 256 * 256 * 8 <= 32 << 20
+
+
+SHUFFLES_PIECES = ["reproject_web_mercator"]
+
+
+@pytest.mark.parametrize("query", SHUFFLES_PIECES)
+def test_pieces_of_tiles_are_small_in_a_shuffle(spark, scratch, query, monkeypatch):
+    """The largest piece of a tile takes less than a quarter of its cells as doubles."""
+    _store_made_up_map(spark, scratch)
+    seen, assemble = [], ts.assemble
+    monkeypatch.setattr(ts, "assemble", lambda pieces, keys: seen.append(pieces) or assemble(pieces, keys))
+    assert getattr(plans, query)(spark, scratch).count() > 0
+    assert seen and all(0 < p.agg(F.max(F.length("cells"))).first()[0] < 256 * 256 * 8 / 4 for p in seen)
