@@ -265,7 +265,7 @@ def test_parquet_blocks_are_decoded_a_few_at_a_time(spark, scratch, query):
     assert int(spark.conf.get(rows_at_once)) * 256 * 256 * 8 <= 32 << 20
 
 
-SHUFFLES_PIECES = ["pyramid_mode", "raster_pyramid_job", "reproject_web_mercator", "tiles_to_cells"]
+SHUFFLES_PIECES = ["pyramid_mode", "raster_pyramid_job", "reproject_web_mercator", "tiles_for_layer_zoom", "tiles_to_cells"]
 
 
 @pytest.mark.parametrize("query", SHUFFLES_PIECES)
