@@ -125,7 +125,7 @@ def _fit(docs: DataFrame, items: list[str]) -> LatentSpace:
         order = np.argsort(term, kind="stable")[: int((term < len(terms)).sum())]
         present, first = np.unique(term[order], return_index=True)
         out = np.zeros((len(terms), directions.shape[1]))
-        for t, a, b in zip(present, first, np.append(first[1:], len(order)), strict=True):
+        for t, a, b in zip(present, first, np.append(first, len(order))[1:], strict=True):  # none, if no term is known
             out[t] = sums[block[order[a:b]]].sum(axis=0) * weights[t]
         return out
 

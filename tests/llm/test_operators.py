@@ -409,6 +409,16 @@ def test_benchmark_items_of_any_length_are_found(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i + x, i) for i in items for x in (0, 100)}
 
 
+def test_texts_without_a_word_of_any_item_are_searched(spark):
+    """Made-up texts: whole batches share no word with the benchmark."""
+    docs = spark.range(50, numPartitions=5).selectExpr("id AS doc_id", "concat('unrelated words ', id) AS text")
+    item = " ".join(f"question{i}" for i in range(30))
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    leak = spark.createDataFrame([(99, f"before {item} after")], "doc_id long, text string")
+    got = decontamination.benchmark_matches(docs.union(leak), benchmark)
+    assert [(r.doc_id, r.item_id) for r in got.collect()] == [(99, 7)]
+
+
 def test_latent_directions_come_from_all_documents(spark):
     """They are the eigenvectors of all weighted passages of 5000 made-up texts, not of some of them."""
     rng = random.Random(4)
