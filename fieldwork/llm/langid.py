@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.storage import free_memory, in_small_batches, stored
+from fieldwork.llm.storage import free_memory, in_small_batches, return_memory, stored
 from fieldwork.llm.textcodes import text_slices
 
 ORDER = 4
@@ -36,6 +36,9 @@ EVIDENCE = 20
 #: Text that a task packs into strings at once; they take about 60 times as much memory.
 SLICE_BYTES = 1 << 20
 
+#: Strings that the driver takes at once to make models of, those of one language at least.
+STRINGS_AT_ONCE = 100_000
+
 UNDETERMINED = "und"
 
 
@@ -162,6 +165,19 @@ def _levels(rows: pd.DataFrame) -> list[_Level]:
     return levels
 
 
+def _portions(strings: dict[str, int]) -> Iterator[list[str]]:
+    """Languages whose models are made together, given the number of strings of each."""
+    some, size = [], 0
+    for lang in sorted(strings):
+        if some and size + strings[lang] > STRINGS_AT_ONCE:
+            yield some
+            some, size = [], 0
+        some.append(lang)
+        size += strings[lang]
+    if some:
+        yield some
+
+
 def train(docs: DataFrame) -> LanguageModel | None:
     """Learn from all rows of ``docs(text, lang)`` with a language; None if there is no such text."""
     labelled = in_small_batches(docs, rows=1000).select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
@@ -189,11 +205,16 @@ def train(docs: DataFrame) -> LanguageModel | None:
 
     counts = labelled.mapInArrow(count, "lang string, string long, n long").groupBy("lang", "string").agg(F.sum("n").alias("n"))
     counts = counts.persist()
-    kept = _statistics(counts).toPandas()
+    strings = stored(_statistics(counts), "strings")
     counts.unpersist()
-    if not len(kept):
+    models = {}
+    for some in _portions({r["lang"]: r["count"] for r in strings.groupBy("lang").count().collect()}):
+        rows = strings.where(F.col("lang").isin(some)).toPandas()
+        models |= {lang: _levels(own) for lang, own in rows.groupby("lang")}
+        del rows
+        return_memory()
+    if not models:
         return None
-    models = {lang: _levels(rows) for lang, rows in kept.groupby("lang")}
     languages = sorted(models)
     model = LanguageModel(languages, [models[lang] for lang in languages])
     scored = labelled.select("lang", language_of(model, F.col("text")).alias("m")).where("m.length > 0")

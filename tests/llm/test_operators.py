@@ -295,6 +295,15 @@ def test_a_model_of_many_languages_holds_the_strings_of_each_only(spark):
     assert sum(len(level.keys) for levels in model.levels for level in levels) < 100 * 4 * 40
 
 
+def test_the_driver_takes_the_strings_of_few_languages_at_once(spark, monkeypatch):
+    df = spark.createDataFrame([(f"{a}b{a} c{a}", a * 2) for a in "xyz"], "text string, lang string")
+    taken, whole = [], type(df).toPandas
+    monkeypatch.setattr(type(df), "toPandas", lambda self: taken.append(whole(self)) or taken[-1])
+    monkeypatch.setattr(langid, "STRINGS_AT_ONCE", 1)
+    assert langid.train(df).languages == ["xx", "yy", "zz"]
+    assert [set(rows["lang"]) for rows in taken] == [{"xx"}, {"yy"}, {"zz"}]
+
+
 def test_rare_strings_left_out_still_shape_the_smoothing(spark):
     """After each context, probabilities add up to one, and no string is too rare for the model."""
     rng = random.Random(9)
