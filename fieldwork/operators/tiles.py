@@ -30,9 +30,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
 
 from fieldwork.functions import projections as proj
 from fieldwork.functions.geo import TILE_SIZE
@@ -73,6 +74,21 @@ def _packed(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([zlib.compress(np.ascontiguousarray(a, np.float64), 1) for a in arrays], pa.binary())
 
 
+@F.arrow_udf(BinaryType())
+def packed(cells: pa.Array) -> pa.Array:
+    """A column of tiles' cells as compressed bytes, for steps that hold many tiles in memory at once."""
+    some = iter(_packed(_arrays(cells.drop_null())).to_pylist())
+    return pa.array([next(some) if there else None for there in cells.is_valid().to_pylist()], pa.binary())
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def unpacked(cells: pa.Array) -> pa.Array:
+    """The cells that :func:`packed` made bytes of."""
+    there = cells.is_valid()
+    at = pc.if_else(there, pc.subtract(pc.cumulative_sum(there.cast(pa.int64())), 1), None)
+    return _list_column(_arrays(cells.drop_null())).take(at)
+
+
 def _schema(df: DataFrame, keys: Sequence[str], more: str) -> StructType:
     return StructType([*df.select(*keys).schema.fields, *StructType.fromDDL(more).fields])
 

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.session import in_small_batches
+from fieldwork.operators.tiles import packed, unpacked
+from fieldwork.session import few_rows_to_python, in_small_batches
 
 TILES = "scene_id long, tile_x long, tile_y long, cells array<double>, layer_name string, zoom int"
 
@@ -19,17 +20,19 @@ def write_tiles(tiles: DataFrame, path: str, layers: DataFrame, zooms: Iterable[
     layer after a stop replaces its tiles instead of duplicating them, and other layers stay as they are.
     Every level also gets a row without a tile, so that one which has lost all its tiles is replaced too.
     The tiles keep the partitioning of the job that built them (hashed by tile), so no single task writes
-    a whole zoom level; within each task rows are sorted by partition and tile key.
+    a whole zoom level; within each task rows are sorted by partition and tile key. Cells are compressed while
+    they are sorted, since whole arrays would fill the memory of every task.
     """
     levels = layers.select("layer_name", F.explode(F.array(*map(F.lit, zooms))).alias("zoom"))
-    (
-        tiles.unionByName(levels, allowMissingColumns=True)
-        .sortWithinPartitions("layer_name", "zoom", "tile_y", "tile_x")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("layer_name", "zoom")
-        .parquet(path)
-    )
+    rows = tiles.withColumn("cells", packed("cells")).unionByName(levels, allowMissingColumns=True)
+    rows = rows.sortWithinPartitions("layer_name", "zoom", "tile_y", "tile_x").withColumn("cells", unpacked("cells"))
+    with few_rows_to_python(tiles.sparkSession):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("layer_name", "zoom")
+            .parquet(path)
+        )
 
 
 def read_tiles(spark: SparkSession, path: str, layer: str | None = None, zoom: int | None = None) -> DataFrame:

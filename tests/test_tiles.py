@@ -276,3 +276,11 @@ def test_pieces_of_tiles_are_small_in_a_shuffle(spark, scratch, query, monkeypat
     monkeypatch.setattr(ts, "assemble", lambda pieces, keys: seen.append(pieces) or assemble(pieces, keys))
     assert getattr(plans, query)(spark, scratch).count() > 0
     assert seen and all(0 < p.agg(F.max(F.length("cells"))).first()[0] < 256 * 256 * 8 / 4 for p in seen)
+
+
+def test_tiles_take_little_room_while_they_are_sorted(spark):
+    cells = [None, *[float(i // 4096) for i in range(65535)]]
+    tiles = spark.createDataFrame([(1, cells), (2, None), (3, cells[::-1]), (4, [None] * 65536)], "k int, cells array<double>")
+    small = tiles.withColumn("cells", ts.packed("cells"))
+    assert small.selectExpr("max(length(cells))").first()[0] < 8 * 65536 / 50
+    assert small.withColumn("cells", ts.unpacked("cells")).orderBy("k").collect() == tiles.orderBy("k").collect()
