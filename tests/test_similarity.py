@@ -182,6 +182,18 @@ def _most_joined_rows(df) -> int:
     return most
 
 
+def test_raters_of_a_popular_item_do_not_shuffle_all_its_neighbours(spark, monkeypatch):
+    """Ratings made up for the test: item 0 is similar to 60 items, and 500 more users rated it, one of them item 1 too."""
+    teachers = [(1000 + i, item, 4.0) for i in range(1, 61) for item in (0, i)]
+    rated = spark.createDataFrame([*teachers, *((u, 0, 3.0) for u in range(500)), (7, 1, None)], "user_id long, item_id long, rating double")
+    for size in ("RATINGS_PER_GROUP", "NEIGHBOURS_PER_PART", "EVIDENCE_AT_ONCE"):
+        found = sim.recommendations(rated, 3, 0.5, 0)
+        best = {(r.user_id, r.rank, r.item_id, r.predicted, r.support) for r in found.collect() if r.user_id < 1000}
+        assert best == {(u, i, i + (u == 7), 3.0, 1) for u in range(500) for i in (1, 2, 3)}
+        assert _most_joined_rows(found) < 5000
+        monkeypatch.setattr(sim, size, 50)
+
+
 def test_predictions_do_not_meet_all_neighbours_of_a_popular_item(spark):
     """Ratings made up for the test: item 0 is similar to 60 items, and 500 users with one other rating ask for it."""
     schema = "user_id long, item_id long, rating double"
